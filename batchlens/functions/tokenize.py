@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Character classes of the three rules (Java regular-expression syntax).
@@ -88,25 +88,25 @@ def tokenize(line: Column | str, rule: str | Callable[[Column | str], Column] =
     return tokens
 
 
-def token_frequencies(tokens: Column) -> Column:
-    """Distinct tokens of an array with their counts, ordered by token.
+def with_token_frequencies(df: DataFrame, tokens: Column | str, out_col: str = "words") -> DataFrame:
+    """Add the distinct tokens of an array column with their counts, ordered by token.
 
-    Returns ``array<struct<word: string, tf: int>>``. Sorts once and measures the runs
-    of equal tokens, so a line of n tokens costs O(n log n) rather than O(n * distinct).
+    ``out_col`` is ``array<struct<word: string, tf: int>>``. The array is sorted once
+    and the runs of equal tokens are measured, so a line of n tokens costs
+    O(n log n). Every lambda reads only its own arguments; the sorted array is a
+    column of an earlier projection, so it is never re-evaluated per element.
     """
-    s = F.array_sort(tokens)
+    sorted_col, marks = f"_{out_col}_sorted", f"_{out_col}_marks"
+    df = df.withColumn(sorted_col, F.array_sort(_col(tokens)))
+    s = F.col(sorted_col)
     n = F.size(s)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n) & ((i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, i - 1))),
-    )
-    ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(n + 1))
-    entries = F.transform(
-        starts,
-        lambda st, j: F.struct(
-            F.try_element_at(s, st).alias("word"),
-            (F.try_element_at(ends, j + 1) - st).cast("int").alias("tf"),
-        ),
-    )
-    return F.when(n > 0, entries).otherwise(
-        F.array().cast("array<struct<word:string,tf:int>>"))
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
+    pairs = F.zip_with(s, prev, lambda w, p: F.struct(w.alias("w"), p.alias("p")))
+    indexed = F.transform(pairs, lambda e, k: F.struct(e["w"].alias("w"), e["p"].alias("p"), k.alias("i")))
+    starts = F.filter(indexed, lambda e: e["p"].isNull() | (e["w"] != e["p"]))
+    df = df.withColumn(marks, starts).withColumn(f"_{out_col}_n", n)
+    m = F.col(marks)
+    ends = F.concat(F.slice(F.transform(m, lambda e: e["i"]), 2, F.greatest(F.size(m) - 1, F.lit(0))),
+                    F.array(F.col(f"_{out_col}_n")))
+    entries = F.zip_with(m, ends, lambda e, end: F.struct(e["w"].alias("word"), (end - e["i"]).cast("int").alias("tf")))
+    return df.withColumn(out_col, entries).drop(sorted_col, marks, f"_{out_col}_n")

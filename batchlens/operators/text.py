@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.functions.tokenize import TOKENIZERS, token_frequencies, tokenize
+from batchlens.functions.tokenize import TOKENIZERS, tokenize, with_token_frequencies
 from batchlens.operators.relational import BROADCAST_MAX_ROWS, bounded_values, broadcast_if_small, top_k_per_group
 from batchlens.sources.text import word_list
 
@@ -84,11 +84,11 @@ def _line_chunks(lines: DataFrame, rule: Rule, exclude, chunk_size: int, line_co
 
 def _chunk_words(chunks: DataFrame, rule: Rule, exclude, chunk_size: int) -> DataFrame:
     """Each chunk row with its left-hand words and all words of its line (with tf)."""
-    entries = token_frequencies(tokenize("line", rule, exclude))
-    return chunks.select(
-        "copies", F.size(tokenize("line", rule, exclude)).alias("line_tokens"),
-        entries.alias("words"),
-        F.slice(entries, F.col("chunk") * chunk_size + 1, chunk_size).alias("left"))
+    toks = chunks.select("chunk", "copies", tokenize("line", rule, exclude).alias("tokens"))
+    rows = with_token_frequencies(toks, "tokens", "words")
+    return rows.select(
+        "copies", F.size("tokens").alias("line_tokens"), "words",
+        F.slice("words", F.col("chunk") * chunk_size + 1, chunk_size).alias("left"))
 
 
 def _split_stop_words(stop: DataFrame | None):
