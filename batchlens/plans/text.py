@@ -88,8 +88,9 @@ def word_count_normalized(spark: SparkSession, data_dir: str, out_dir: str | Non
                           stop=_stop(spark, data_dir))
 
 
-def read_word_list_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stop list as a set of trimmed, distinct words."""
+def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop list as a set of trimmed, distinct words: the side input of the
+    stop-word jobs."""
     return _stop(spark, data_dir)
 
 
@@ -188,7 +189,6 @@ DELIMITER_TOKENS_SQL = _split_tokens(r" \t\n\r\f", keep_leading=False)
 
 STOP_WORDS_SQL = (r"SELECT DISTINCT regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') "
                   "AS word FROM stop_list")
-READ_WORD_LIST_SQL = STOP_WORDS_SQL
 
 
 def _count_sql(tokens_sql: str) -> str:
@@ -258,3 +258,7 @@ SELECT path, CAST(rank AS INT) AS rank, word, n FROM (
         GROUP BY path, word))
 WHERE rank <= 10
 """
+APPROX_TOP_WORDS_SQL = f"""
+SELECT word, CAST(n AS DOUBLE) AS est_n FROM ({WORD_COUNT_NONWORD_SQL})
+WHERE n >= 0.001 * (SELECT sum(n) FROM ({WORD_COUNT_NONWORD_SQL}))
+"""
