@@ -71,6 +71,17 @@ def word_count_excluding(lines: DataFrame, stop_lines: DataFrame, rule: Rule = "
     return word_count(lines, rule, exclude=stop_words(stop_lines))
 
 
+def expansion_partitions(spark) -> int:
+    """Partitions for the pair expansion: the session's shuffle parallelism.
+
+    The deduplicated lines are small, so adaptive execution would coalesce them into
+    very few partitions, while the pairs they expand into are quadratic in line
+    length. An explicit repartition keeps the expansion spread over the cluster.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def _line_chunks(lines: DataFrame, rule: Rule, exclude, chunk_size: int, line_col: str) -> DataFrame:
     """Distinct (line, chunk) rows with the number of copies of the line."""
     toks = tokenize(line_col, rule, exclude)
@@ -79,16 +90,27 @@ def _line_chunks(lines: DataFrame, rule: Rule, exclude, chunk_size: int, line_co
     return (lines.select(F.col(line_col).alias("line"), distinct.alias("_d"))
             .filter(F.col("_d") > 1)
             .select("line", F.explode(chunks.cast("array<int>")).alias("chunk"))
-            .groupBy("line", "chunk").agg(F.count(F.lit(1)).alias("copies")))
+            .groupBy("line", "chunk").agg(F.count(F.lit(1)).alias("copies"))
+            .repartition(expansion_partitions(lines.sparkSession)))
 
 
 def _chunk_words(chunks: DataFrame, rule: Rule, exclude, chunk_size: int) -> DataFrame:
-    """Each chunk row with its left-hand words and all words of its line (with tf)."""
+    """Each chunk row with its left-hand words, the words that may follow them in
+    sorted order, and the line's token count. Words carry their in-line count tf."""
     toks = chunks.select("chunk", "copies", tokenize("line", rule, exclude).alias("tokens"))
     rows = with_token_frequencies(toks, "tokens", "words")
+    first = F.col("chunk") * chunk_size + 1
     return rows.select(
-        "copies", F.size("tokens").alias("line_tokens"), "words",
-        F.slice("words", F.col("chunk") * chunk_size + 1, chunk_size).alias("left"))
+        "copies", F.size("tokens").alias("line_tokens"),
+        F.slice("words", first, chunk_size).alias("left"),
+        F.slice("words", first + 1, F.greatest(F.size("words") - first, F.lit(1))).alias("right"))
+
+
+def _explode(col: str, alias: str) -> Column:
+    """``explode_outer`` plus a null filter by the caller: unlike ``explode`` it lets
+    the optimizer infer no non-empty filter, which would otherwise be pushed below
+    the line aggregation and recompute the word arrays before the shuffle."""
+    return F.explode_outer(col).alias(alias)
 
 
 def _split_stop_words(stop: DataFrame | None):
@@ -110,11 +132,16 @@ def cooccurrence_pairs(lines: DataFrame, rule: Rule = "nonword", stop: DataFrame
     exclude, stop_join = _split_stop_words(stop)
     chunks = _line_chunks(lines, rule, exclude, chunk_size, line_col)
     rows = _chunk_words(chunks, rule, exclude, chunk_size)
-    left = rows.select("copies", "words", F.explode("left").alias("a"))
-    pairs = (left.select("copies", "a", F.explode("words").alias("b"))
-             .filter(F.col("a.word") != F.col("b.word"))
-             .groupBy(F.col("a.word").alias("word"), F.col("b.word").alias("neighbor"))
+    left = rows.select("copies", "right", _explode("left", "a")).filter(F.col("a").isNotNull())
+    # Each unordered pair is formed once, from its smaller word, and summed; the
+    # symmetric matrix is then mirrored, which halves the rows that are shuffled.
+    upper = (left.select("copies", "a", _explode("right", "b"))
+             .filter(F.col("b").isNotNull() & (F.col("b.word") > F.col("a.word")))
+             .groupBy(F.col("a.word").alias("x"), F.col("b.word").alias("y"))
              .agg(F.sum(F.col("copies") * F.col("a.tf").cast("long") * F.col("b.tf")).alias("n")))
+    pairs = upper.select(F.inline(F.array(
+        F.struct(F.col("x").alias("word"), F.col("y").alias("neighbor"), "n"),
+        F.struct(F.col("y").alias("word"), F.col("x").alias("neighbor"), "n"))))
     if stop_join is not None:
         banned = stop_join.select("word")
         pairs = (pairs.join(banned, "word", "left_anti")
@@ -129,7 +156,7 @@ def cooccurrence_marginals(lines: DataFrame, rule: Rule = "nonword", chunk_size:
     a word's total over a line is ``tf * (tokens in the line - tf)``."""
     chunks = _line_chunks(lines, rule, None, chunk_size, line_col)
     rows = _chunk_words(chunks, rule, None, chunk_size)
-    return (rows.select("copies", "line_tokens", F.explode("left").alias("a"))
+    return (rows.select("copies", "line_tokens", _explode("left", "a")).filter(F.col("a").isNotNull())
             .groupBy(F.col("a.word").alias("word"))
             .agg(F.sum(F.col("copies") * F.col("a.tf").cast("long")
                        * (F.col("line_tokens") - F.col("a.tf"))).alias("total"))
