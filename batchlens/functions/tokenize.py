@@ -100,13 +100,13 @@ def with_token_frequencies(df: DataFrame, tokens: Column | str, out_col: str = "
     df = df.withColumn(sorted_col, F.array_sort(_col(tokens)))
     s = F.col(sorted_col)
     n = F.size(s)
-    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
+    prev = F.slice(F.concat(F.array(F.lit(None).cast("string")), s), 1, n)
     pairs = F.zip_with(s, prev, lambda w, p: F.struct(w.alias("w"), p.alias("p")))
     indexed = F.transform(pairs, lambda e, k: F.struct(e["w"].alias("w"), e["p"].alias("p"), k.alias("i")))
     starts = F.filter(indexed, lambda e: e["p"].isNull() | (e["w"] != e["p"]))
     df = df.withColumn(marks, starts).withColumn(f"_{out_col}_n", n)
     m = F.col(marks)
-    ends = F.concat(F.slice(F.transform(m, lambda e: e["i"]), 2, F.greatest(F.size(m) - 1, F.lit(0))),
-                    F.array(F.col(f"_{out_col}_n")))
+    ends = F.slice(F.concat(F.slice(F.transform(m, lambda e: e["i"]), 2, F.size(m)),
+                            F.array(F.col(f"_{out_col}_n"))), 1, F.size(m))
     entries = F.zip_with(m, ends, lambda e, end: F.struct(e["w"].alias("word"), (end - e["i"]).cast("int").alias("tf")))
     return df.withColumn(out_col, entries).drop(sorted_col, marks, f"_{out_col}_n")
