@@ -11,6 +11,7 @@ and a lost executor costs one round at most.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,13 +87,17 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
-             max_iter: int = 200) -> DataFrame:
+             max_iter: int = 200, store_every: int = 5) -> DataFrame:
     """PageRank with rank flowing from follower to followed.
 
     Each valid edge is one link ``fr -> id``; repeats add weight, self-follows are
     links. Users without links out spread their rank evenly over all users. Ranks
     sum to 1. Iterates until no rank changes by more than ``tol`` relative to its
     value (the error left is then about ``tol * damping / (1 - damping)``).
+
+    Each round is cached and measured by one aggregate. Every ``store_every``
+    rounds, and at the end, the ranks are written to the checkpoint folder, so a
+    lost executor recomputes at most that many rounds.
     """
     spark = edges.sparkSession
     base = work_dir(spark, "pagerank")
@@ -101,9 +106,11 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
     out_w = links.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = materialize(links.join(out_w, "src").select(
         "src", "dst", (F.col("w") / F.col("out_w")).alias("p")), f"{base}/links")
+    links = links.persist(StorageLevel.MEMORY_AND_DISK)
     nodes = graph_nodes(edges)
     n = nodes.count()
     if n == 0:
+        links.unpersist()
         return spark.createDataFrame([], "user_id bigint, rank double")
     has_out = out_w.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out"))
     ranks = materialize(
@@ -112,6 +119,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
             F.lit(1.0 / n).alias("rank")),
         f"{base}/rank_0")
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    cached = None
     for step in range(1, max_iter + 1):
         contrib = (links.join(ranks.select(F.col("user_id").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("user_id"))
@@ -120,15 +128,26 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
         new = (ranks.join(contrib, "user_id", "left")
                .select("user_id", "has_out",
                        (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("prev")))
-        new = materialize(new, f"{base}/rank_{step}")
+                       F.col("rank").alias("prev"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("change"),
             F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        ranks = new.select("user_id", "has_out", "rank")
+        done = stats["change"] is None or stats["change"] < tol or step == max_iter
+        if cached is not None:
+            cached.unpersist()
+        cached = new
+        if done or step % store_every == 0:
+            stored = materialize(new.select("user_id", "has_out", "rank"), f"{base}/rank_{step}")
+            new.unpersist()
+            cached = None
+            ranks = stored
+        else:
+            ranks = new.select("user_id", "has_out", "rank")
         dangling = stats["dangling"] or 0.0
-        if stats["change"] is None or stats["change"] < tol:
+        if done:
             break
+    links.unpersist()
     return ranks.select("user_id", "rank")
 
 

@@ -47,7 +47,9 @@ def test_flows_round_trip(spark, scratch, data_root):
     path = f"{scratch}/log.txt"
     with open(path, "w") as fh:
         for r in original:
-            fh.write(" ".join(_text(v) for v in r) + " \n")
+            # An empty field stands in for the binary dropbox_id, the next-to-last field.
+            fields = [_text(v) for v in r]
+            fh.write(" ".join(fields[:-1] + ["", fields[-1]]) + "\n")
     back = read_flows(spark, path).drop("dropbox_id")
     assert len(original) > 100
     key = lambda r: tuple((v is not None, str(v)) for v in r)
@@ -83,7 +85,7 @@ def test_write_tsv_renders_nulls_maps_and_refuses_existing(spark, scratch):
     out = f"{scratch}/report"
     write_tsv(df, out)
     got = sorted(r[0] for r in spark.read.text(out).collect())
-    assert got == ["\t3\t1.0\t{}", "\t\t\t", "a\t1\t0.5\t{x=1, y=2}"]
+    assert got == sorted(["\t3\t1.0\t{}", "\t\t\t", "a\t1\t0.5\t{x=1, y=2}"])
     with pytest.raises(AnalysisException):
         write_tsv(df, out)
 
