@@ -121,14 +121,18 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     cached = None
     for step in range(1, max_iter + 1):
-        contrib = (links.join(ranks.select(F.col("user_id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("user_id"))
-                   .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
+        inflow = (links.join(ranks.select(F.col("user_id").alias("src"), "rank"), "src")
+                  .select(F.col("dst").alias("user_id"), (F.col("rank") * F.col("p")).alias("inflow"),
+                          F.lit(None).cast("boolean").alias("has_out"),
+                          F.lit(None).cast("double").alias("prev")))
+        own = ranks.select("user_id", F.lit(0.0).alias("inflow"), "has_out", F.col("rank").alias("prev"))
         teleport = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(contrib, "user_id", "left")
+        # One aggregation per round: inflows and each user's own row meet by user.
+        new = (inflow.unionByName(own).groupBy("user_id")
+               .agg(F.sum("inflow").alias("inflow"), F.max("has_out").alias("has_out"),
+                    F.max("prev").alias("prev"))
                .select("user_id", "has_out",
-                       (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("prev"))
+                       (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("rank"), "prev")
                .persist(StorageLevel.MEMORY_AND_DISK))
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("change"),
