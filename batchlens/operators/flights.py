@@ -1,6 +1,6 @@
 """Airline on-time analytics: airport traffic, delay rates, carrier volume, routes.
 
-Counting follows the bag-count rule of the original jobs: a group's count skips rows
+Counting follows the bag-count rule of dataflow scripts: a group's count skips rows
 whose counted field is null. So a null airport forms a group with 0 flights, and
 delay statistics count only rows with a non-null ``year``. Codes are compared
 exactly as stored (case and trailing blanks kept).

@@ -11,9 +11,16 @@ jobs are built to keep that work spread and small:
 2. Each line becomes its distinct words with their in-line counts ``tf``; the pairs
    of a line are ``tf(a) * tf(b)`` for every two different words, which equals
    counting every pair of positions holding different tokens.
-3. A long line is cut into chunks of ``chunk_size`` left-hand words; each chunk is its
-   own row in step 1's shuffle, so one huge line is expanded by many tasks.
-4. Pair counts are summed with partial aggregation before the shuffle.
+3. A long line is cut into chunks of ``chunk_size`` left-hand words. Each chunk is
+   its own row, and the rows are spread round-robin before the expansion, so one
+   huge line is expanded by many tasks.
+4. Only pairs with ``a < b`` are formed and summed, with partial aggregation before
+   the shuffle; the symmetric matrix is mirrored afterwards.
+
+Explosions use ``explode_outer`` followed by a null filter. A plain ``explode``
+makes the optimizer infer a non-empty-array filter, which evaluates the whole
+tokenizer a second time (and, for the pair jobs, is pushed below the line
+aggregation).
 """
 
 from __future__ import annotations
@@ -23,7 +30,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.functions.tokenize import TOKENIZERS, tokenize, with_token_frequencies
+from batchlens.functions.tokenize import tokenize, with_token_frequencies
 from batchlens.operators.relational import BROADCAST_MAX_ROWS, bounded_values, broadcast_if_small, top_k_per_group
 from batchlens.sources.text import word_list
 
@@ -36,15 +43,17 @@ CHUNK_SIZE = 256
 def tokens(lines: DataFrame, rule: Rule = "nonword", line_col: str = "line",
            keep: Iterable[str] = ()) -> DataFrame:
     """One row per token occurrence: the ``keep`` columns plus ``word``."""
-    return lines.select(*keep, F.explode(tokenize(line_col, rule)).alias("word"))
+    return (lines.select(*keep, F.explode_outer(tokenize(line_col, rule)).alias("word"))
+            .filter(F.col("word").isNotNull()))
 
 
 def tokenize_lines(lines: DataFrame, rule: Rule = "nonword", id_col: str = "line_id",
                    line_col: str = "line") -> DataFrame:
     """One row per token occurrence with its line id and 0-based position:
     ``line_id, pos, word``."""
-    return lines.select(id_col, F.posexplode(tokenize(line_col, rule)).alias("pos", "word")) \
-        .select(id_col, F.col("pos").cast("int"), "word")
+    return (lines.select(id_col, F.posexplode_outer(tokenize(line_col, rule)).alias("pos", "word"))
+            .filter(F.col("word").isNotNull())
+            .select(id_col, F.col("pos").cast("int"), "word"))
 
 
 def word_count(lines: DataFrame, rule: Rule = "nonword", exclude: DataFrame | None = None,
@@ -84,12 +93,12 @@ def expansion_partitions(spark) -> int:
 
 def _line_chunks(lines: DataFrame, rule: Rule, exclude, chunk_size: int, line_col: str) -> DataFrame:
     """Distinct (line, chunk) rows with the number of copies of the line."""
-    toks = tokenize(line_col, rule, exclude)
-    distinct = F.size(F.array_distinct(toks))
-    chunks = F.sequence(F.lit(0), F.ceil(distinct / F.lit(chunk_size)).cast("int") - 1)
+    distinct = F.size(F.array_distinct(tokenize(line_col, rule, exclude)))
+    chunks = F.sequence(F.lit(0), F.ceil(F.col("_d") / F.lit(chunk_size)).cast("int") - 1)
     return (lines.select(F.col(line_col).alias("line"), distinct.alias("_d"))
             .filter(F.col("_d") > 1)
-            .select("line", F.explode(chunks.cast("array<int>")).alias("chunk"))
+            .select("line", _explode(chunks.cast("array<int>"), "chunk"))
+            .filter(F.col("chunk").isNotNull())
             .groupBy("line", "chunk").agg(F.count(F.lit(1)).alias("copies"))
             .repartition(expansion_partitions(lines.sparkSession)))
 
@@ -106,7 +115,7 @@ def _chunk_words(chunks: DataFrame, rule: Rule, exclude, chunk_size: int) -> Dat
         F.slice("words", first + 1, F.greatest(F.size("words") - first, F.lit(1))).alias("right"))
 
 
-def _explode(col: str, alias: str) -> Column:
+def _explode(col: Column | str, alias: str) -> Column:
     """``explode_outer`` plus a null filter by the caller: unlike ``explode`` it lets
     the optimizer infer no non-empty filter, which would otherwise be pushed below
     the line aggregation and recompute the word arrays before the shuffle."""
@@ -259,5 +268,3 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001, rule: Rule = "nonword"
     return counts.filter(F.col("n") >= F.lit(share * total)).select(
         "word", F.col("n").cast("double").alias("est_n"))
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["TOKENIZERS"]

@@ -243,7 +243,7 @@ def approx_arrdelay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.arrdelay_quantiles(_flights(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # The same results stated in plain SQL over the ``airline_ontime`` table (DuckDB
 # dialect), used by the tests as an independent check of each job.
 

@@ -98,7 +98,7 @@ def hourly_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hourly_connections(_flows(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # The same results in plain SQL over the ``tcp_flows`` table (DuckDB dialect).
 
 CLIENT_CONNECTION_COUNTS_SQL = "SELECT ip_c, count(ip_c) AS connections FROM tcp_flows GROUP BY ip_c"

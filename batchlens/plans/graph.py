@@ -106,7 +106,7 @@ def approx_distinct_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_followers(_edges(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # The same results in plain SQL over the ``follow_edges`` table (DuckDB dialect).
 
 _VALID = "SELECT id, fr FROM follow_edges WHERE id IS NOT NULL AND fr IS NOT NULL"

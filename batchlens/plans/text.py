@@ -167,7 +167,7 @@ def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFr
     return ops.approx_distinct_words_per_file(_corpus(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # The same results in plain SQL over ``corpus_lines`` and ``stop_list`` (DuckDB
 # dialect). Tokens are produced the way a regular-expression split does it: split
 # on runs of separators, then drop the trailing empty strings, except that an empty

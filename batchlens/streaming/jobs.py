@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchlens.functions.tokenize import nonword_tokens
 from batchlens.operators.graph import is_valid_edge
+from batchlens.operators.text import tokens
 from batchlens.session import work_dir
 from batchlens.streaming.upsert import read_upserts, upsert_batch
 
@@ -90,7 +90,7 @@ def run_follower_counts(edges: DataFrame, out_dir: str, available_now: bool = Tr
 
 def run_word_count(lines: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Keep word-token counts (ASCII letters, digits and underscore runs)."""
-    words = lines.select(F.explode(nonword_tokens("line")).alias("word"))
+    words = tokens(lines, "nonword")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, out_dir, "word_count", available_now=available_now)
 
