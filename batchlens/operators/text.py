@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.tokenize import tokenize, with_token_frequencies
-from batchlens.operators.relational import BROADCAST_MAX_ROWS, bounded_values, broadcast_if_small, top_k_per_group
+from batchlens.operators.relational import EMBED_MAX_VALUES, bounded_values, broadcast_if_small, top_k_per_group
 from batchlens.sources.text import word_list
 
 Rule = str | Callable[[Column | str], Column]
@@ -126,7 +126,7 @@ def _split_stop_words(stop: DataFrame | None):
     """A small stop set is embedded in the tokenizer; a large one is joined later."""
     if stop is None:
         return None, None
-    values = bounded_values(stop, "word", BROADCAST_MAX_ROWS)
+    values = bounded_values(stop, "word", EMBED_MAX_VALUES)
     return (values, None) if values is not None else (None, stop)
 
 
