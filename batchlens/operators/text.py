@@ -26,6 +26,7 @@ aggregation).
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -265,6 +266,8 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001, rule: Rule = "nonword"
     """
     counts = word_count(lines, rule, line_col=line_col)
     total = tokens(lines, rule, line_col).agg(F.count(F.lit(1))).first()[0]
-    return counts.filter(F.col("n") >= F.lit(share * total)).select(
+    # Exact decimal threshold, so a count equal to share * total is never lost to rounding.
+    threshold = Decimal(str(share)) * total
+    return counts.filter(F.col("n") >= F.lit(threshold)).select(
         "word", F.col("n").cast("double").alias("est_n"))
 

@@ -167,3 +167,32 @@ def test_heavy_hitters_band(spark, data_root):
 def test_tokenize_lines_positions(spark):
     df = lines_df(spark, [".a b", "", "..."])
     assert rows(ops.tokenize_lines(df)) == [(0, 0, ""), (0, 1, "a"), (0, 2, "b"), (1, 0, "")]
+
+
+def test_large_stop_list_takes_join_path(spark, monkeypatch, data_root):
+    df = spark.read.parquet(f"{data_root}/sf0.001/corpus_lines.parquet")
+    stop = ops.stop_words(spark.read.parquet(f"{data_root}/sf0.001/stop_list.parquet"))
+    embedded = rows(ops.cooccurrence_pairs(df, stop=stop))
+    monkeypatch.setattr(ops, "EMBED_MAX_VALUES", 0)
+    joined = rows(ops.cooccurrence_pairs(df, stop=stop))
+    assert joined == embedded and len(joined) > 0
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_root):
+    df = spark.read.parquet(f"{data_root}/sf0.001/corpus_lines.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append((rows(ops.cooccurrence_pairs(df.repartition(int(parts)))),
+                            rows(ops.word_count(df, "whitespace"))))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_heavy_hitter_threshold_is_exact(spark):
+    # 100 tokens, "a" exactly 7% of them: 0.07 * 100 is 7.000000000000001 as a float.
+    df = lines_df(spark, ["a " * 7 + "b " * 93])
+    assert rows(ops.heavy_hitters(df, 0.07)) == [("a", 7.0), ("b", 93.0)]
