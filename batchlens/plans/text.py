@@ -16,8 +16,10 @@ from batchlens.sources.sinks import write_lines, write_partitioned_sorted, write
 from batchlens.sources.tables import materialize
 from batchlens.sources.text import read_lines, read_word_list
 
-# Number of output files ("reducers") of the word-count jobs.
-REDUCERS = 4
+# Number of output files ("reducers") of the word-count jobs. None keeps the
+# partitioning of the stored counts (no extra shuffle); every word is one row and so
+# lies in exactly one file either way.
+REDUCERS: int | None = None
 # Number of files of the partitioned pair layout.
 PAIR_FILES = 4
 
@@ -30,50 +32,50 @@ def _stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stop_words(tables(spark, data_dir).stop_list())
 
 
-def _counts_report(counts: DataFrame, out_dir: str, reducers: int) -> DataFrame:
-    """Store word counts and write ``word<TAB>n`` in ``reducers`` files, one word
-    per file."""
+def _counts_report(counts: DataFrame, out_dir: str, reducers: int | None) -> DataFrame:
+    """Store word counts and write ``word<TAB>n`` text, in ``reducers`` files when
+    given (each word in one file)."""
     def writer(df, path):
         write_tsv(df, path, num_files=reducers, key=["word"])
     return store(counts, out_dir, writer=writer)
 
 
-def word_count_job(lines: DataFrame, rule: str, out_dir: str, reducers: int = REDUCERS,
+def word_count_job(lines: DataFrame, rule: str, out_dir: str, reducers: int | None = REDUCERS,
                    stop: DataFrame | None = None) -> DataFrame:
     """Count tokens under ``rule`` (minus ``stop`` words) and store them as text."""
     return _counts_report(ops.word_count(lines, rule, exclude=stop), out_dir, reducers)
 
 
 def word_count_from_files(spark: SparkSession, paths, rule: str, out_dir: str,
-                          reducers: int = REDUCERS, stop_paths=None) -> DataFrame:
+                          reducers: int | None = REDUCERS, stop_paths=None) -> DataFrame:
     """The word-count job over text files, with an optional stop-word file."""
     stop = read_word_list(spark, stop_paths) if stop_paths else None
     return word_count_job(read_lines(spark, paths), rule, out_dir, reducers, stop)
 
 
 def word_count_whitespace(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          reducers: int = REDUCERS) -> DataFrame:
+                          reducers: int | None = REDUCERS) -> DataFrame:
     """Whitespace-separated token counts, the empty token included."""
     return word_count_job(_corpus(spark, data_dir), "whitespace",
                           output_dir(spark, out_dir, "word_count_whitespace"), reducers)
 
 
 def word_count_delimiters(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          reducers: int = REDUCERS) -> DataFrame:
+                          reducers: int | None = REDUCERS) -> DataFrame:
     """Counts of non-empty tokens split on space, tab, LF, CR and FF."""
     return word_count_job(_corpus(spark, data_dir), "delimiters",
                           output_dir(spark, out_dir, "word_count_delimiters"), reducers)
 
 
 def word_count_nonword(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       reducers: int = REDUCERS) -> DataFrame:
+                       reducers: int | None = REDUCERS) -> DataFrame:
     """Counts of ASCII word tokens (letters, digits, underscore)."""
     return word_count_job(_corpus(spark, data_dir), "nonword",
                           output_dir(spark, out_dir, "word_count_nonword"), reducers)
 
 
 def word_count_excluding_stopwords(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                   reducers: int = REDUCERS) -> DataFrame:
+                                   reducers: int | None = REDUCERS) -> DataFrame:
     """Word token counts without stop words; the stop list is a side input."""
     return word_count_job(_corpus(spark, data_dir), "nonword",
                           output_dir(spark, out_dir, "word_count_excluding"), reducers,
@@ -81,7 +83,7 @@ def word_count_excluding_stopwords(spark: SparkSession, data_dir: str, out_dir:
 
 
 def word_count_normalized(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          reducers: int = REDUCERS) -> DataFrame:
+                          reducers: int | None = REDUCERS) -> DataFrame:
     """Lower-cased, punctuation-stripped whitespace tokens without stop words."""
     return word_count_job(_corpus(spark, data_dir), "normalized",
                           output_dir(spark, out_dir, "word_count_normalized"), reducers,

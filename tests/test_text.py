@@ -196,3 +196,27 @@ def test_heavy_hitter_threshold_is_exact(spark):
     # 100 tokens, "a" exactly 7% of them: 0.07 * 100 is 7.000000000000001 as a float.
     df = lines_df(spark, ["a " * 7 + "b " * 93])
     assert rows(ops.heavy_hitters(df, 0.07)) == [("a", 7.0), ("b", 93.0)]
+
+
+def test_word_count_job_over_files(spark, scratch):
+    import glob
+
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from batchlens.plans.text import word_count_from_files
+
+    with open(f"{scratch}/a.txt", "w") as fh:
+        fh.write("a b a c\nthe b.\n\n")
+    with open(f"{scratch}/stop.txt", "w") as fh:
+        fh.write(" the\n")
+    out = f"{scratch}/counts"
+    counts = word_count_from_files(spark, f"{scratch}/a.txt", "nonword", out, reducers=3,
+                                   stop_paths=f"{scratch}/stop.txt")
+    assert rows(counts) == [("", 1), ("a", 2), ("b", 2), ("c", 1)]
+    files = glob.glob(f"{out}/report/part-*")
+    assert 1 <= len(files) <= 3
+    lines = sorted(line.rstrip("\n") for path in files for line in open(path))
+    assert lines == ["\t1", "a\t2", "b\t2", "c\t1"]
+    with pytest.raises(AnalysisException):
+        word_count_from_files(spark, f"{scratch}/a.txt", "nonword", out)
