@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.functions.columns import departure_hour
 from batchlens.operators import flights as ops
 from batchlens.operators.relational import top_k
 from batchlens.plans.common import output_dir, store, tables
@@ -159,6 +160,17 @@ def delay_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _delay(spark, data_dir, ["year"], out_dir, "delay_by_year")
 
 
+def delay_by_actual_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate per actual departure hour (from ``deptime``, 2400 as hour 0).
+
+    Set beside the scheduled-hour report, it shows how much the reading of the hour
+    changes the picture; cancelled flights have no actual time and form the null
+    group.
+    """
+    flights = _flights(spark, data_dir).withColumn("hour", departure_hour("deptime"))
+    return ops.delay_rates(flights, ["hour"])
+
+
 def carrier_delay_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delay rate per carrier and scheduled departure hour."""
     return _delay(spark, data_dir, ["carrier", "hour"], out_dir, "carrier_delay_by_hour")
@@ -287,6 +299,7 @@ def _delay_sql(select_keys: str, group_keys: str) -> str:
 
 
 DELAY_BY_HOUR_SQL = _delay_sql(f"CAST({_HOUR} AS INT) AS hour", "1")
+DELAY_BY_ACTUAL_HOUR_SQL = _delay_sql("CAST(CAST(floor(deptime / 100) AS BIGINT) % 24 AS INT) AS hour", "1")
 DELAY_BY_DAY_SQL = _delay_sql("day", "day")
 DELAY_BY_DOW_SQL = _delay_sql("dow", "dow")
 DELAY_BY_MONTH_SQL = _delay_sql("month", "month")

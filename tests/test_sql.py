@@ -28,6 +28,7 @@ CHECKS = [
     (flights.busiest_airports_report, flights.BUSIEST_AIRPORTS_REPORT_SQL),
     (flights.busiest_airport_months_report, flights.BUSIEST_AIRPORT_MONTHS_REPORT_SQL),
     (flights.delay_by_hour, flights.DELAY_BY_HOUR_SQL),
+    (flights.delay_by_actual_hour, flights.DELAY_BY_ACTUAL_HOUR_SQL),
     (flights.delay_by_day, flights.DELAY_BY_DAY_SQL),
     (flights.delay_by_dow, flights.DELAY_BY_DOW_SQL),
     (flights.delay_by_month, flights.DELAY_BY_MONTH_SQL),
