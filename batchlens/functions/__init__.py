@@ -1,7 +1,7 @@
 """Column expressions shared by the operators: tokenizers and scalar helpers."""
 
 from batchlens.functions.columns import (
-    control_trim, departure_hour, render_map, utc_hour_start, utc_year,
+    control_trim, departure_hour, render_map, utc_hour_start, utc_month, utc_year,
 )
 from batchlens.functions.tokenize import (
     TOKENIZERS, delimiter_tokens, nonword_tokens, normalized_tokens, with_token_frequencies,
@@ -11,5 +11,5 @@ from batchlens.functions.tokenize import (
 __all__ = [
     "TOKENIZERS", "control_trim", "delimiter_tokens", "departure_hour",
     "nonword_tokens", "normalized_tokens", "render_map", "with_token_frequencies",
-    "tokenize", "utc_hour_start", "utc_year", "whitespace_tokens",
+    "tokenize", "utc_hour_start", "utc_month", "utc_year", "whitespace_tokens",
 ]

@@ -41,6 +41,12 @@ def utc_year(epoch_ms: Column | str = "first_time_abs") -> Column:
     return F.year(F.date_from_unix_date(days))
 
 
+def utc_month(epoch_ms: Column | str = "first_time_abs") -> Column:
+    """UTC calendar month (1-12) of a time given as milliseconds since 1970-01-01."""
+    days = F.floor(_col(epoch_ms) / F.lit(MS_PER_DAY)).cast("int")
+    return F.month(F.date_from_unix_date(days))
+
+
 def utc_hour_start(epoch_ms: Column | str = "first_time_abs") -> Column:
     """Start of the UTC hour holding a time in epoch milliseconds, as a timestamp."""
     hour_ms = F.floor(_col(epoch_ms) / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.functions.columns import utc_hour_start, utc_year
+from batchlens.functions.columns import utc_hour_start, utc_month, utc_year
 from batchlens.operators.relational import top_k, top_k_per_group
 
 SIDES = {"client": "ip_c", "server": "ip_s"}
@@ -73,6 +73,19 @@ def connection_cube(flows: DataFrame) -> DataFrame:
             .select("ip_c", "year", F.col("grouping_id").cast("bigint"), "connections"))
 
 
+def connection_cube_by_month(flows: DataFrame) -> DataFrame:
+    """Connection counts over all eight grouping sets of (client, UTC year, month).
+
+    ``grouping_id`` has bit 4 for a rolled-up client, 2 for year and 1 for month.
+    The cube is expanded in memory and counted partially before the shuffle, so
+    what crosses the network is one partial count per cell and task.
+    """
+    df = with_year(flows).withColumn("month", utc_month("first_time_abs"))
+    return (df.cube("ip_c", "year", "month")
+            .agg(F.grouping_id().alias("grouping_id"), F.count(F.lit(1)).alias("connections"))
+            .select("ip_c", "year", "month", F.col("grouping_id").cast("bigint"), "connections"))
+
+
 def server_distinct_clients(flows: DataFrame) -> DataFrame:
     """Connections and exact distinct non-null clients per server.
 

@@ -57,6 +57,12 @@ def connection_cube(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return store(ops.connection_cube(_flows(spark, data_dir)), output_dir(spark, out_dir, "connection_cube"))
 
 
+def connection_cube_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections over every grouping of client, UTC year and month, for monthly
+    trend reports."""
+    return ops.connection_cube_by_month(_flows(spark, data_dir))
+
+
 def domain_clients(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    fqdn: str = DOMAIN) -> DataFrame:
     """Connections per client to one exact server name, stored as a report."""
@@ -136,3 +142,12 @@ SELECT make_timestamp(CAST(floor(first_time_abs / 3600000) AS BIGINT) * 36000000
        count(*) AS connections
 FROM tcp_flows GROUP BY 1
 """
+CONNECTION_CUBE_BY_MONTH_SQL = """
+SELECT ip_c, year, month, CAST(grouping(ip_c, year, month) AS BIGINT) AS grouping_id,
+       count(*) AS connections
+FROM (SELECT ip_c,
+             CAST(year(make_timestamp(CAST(floor(first_time_abs / 86400000) AS BIGINT) * 86400000000)) AS INT) AS year,
+             CAST(month(make_timestamp(CAST(floor(first_time_abs / 86400000) AS BIGINT) * 86400000000)) AS INT) AS month
+      FROM tcp_flows)
+GROUP BY CUBE (ip_c, year, month)
+"""

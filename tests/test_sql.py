@@ -48,6 +48,7 @@ CHECKS = [
     (flows.server_connections, flows.SERVER_CONNECTIONS_SQL),
     (flows.client_server_connection_report, flows.CLIENT_SERVER_CONNECTION_REPORT_SQL),
     (flows.connection_cube, flows.CONNECTION_CUBE_SQL),
+    (flows.connection_cube_by_month, flows.CONNECTION_CUBE_BY_MONTH_SQL),
     (flows.domain_clients, flows.DOMAIN_CLIENTS_SQL),
     (flows.client_bytes, flows.CLIENT_BYTES_SQL),
     (flows.top_clients_by_bytes, flows.TOP_CLIENTS_BY_BYTES_SQL),
