@@ -87,13 +87,17 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
-             max_iter: int = 200, store_every: int = 5) -> DataFrame:
+             max_iter: int = 200, store_every: int = 5, restart=None) -> DataFrame:
     """PageRank with rank flowing from follower to followed.
 
     Each valid edge is one link ``fr -> id``; repeats add weight, self-follows are
     links. Users without links out spread their rank evenly over all users. Ranks
-    sum to 1. Iterates until no rank changes by more than ``tol`` relative to its
-    value (the error left is then about ``tol * damping / (1 - damping)``).
+    sum to 1. Iterates until no positive rank changes by more than ``tol`` relative
+    to its value (the error left is then about ``tol * damping / (1 - damping)``).
+
+    With ``restart`` (a user id), the random surfer restarts at that user instead of
+    at a uniformly chosen one, and users without links out send their rank there:
+    personalized PageRank, ranking users by their closeness to ``restart``.
 
     Each round is cached and measured by one aggregate. Every ``store_every``
     rounds, and at the end, the ranks are written to the checkpoint folder, so a
@@ -113,10 +117,11 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
         links.unpersist()
         return spark.createDataFrame([], "user_id bigint, rank double")
     has_out = out_w.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out"))
+    start = (F.lit(1.0 / n) if restart is None
+             else F.when(F.col("user_id") == F.lit(restart), F.lit(1.0)).otherwise(F.lit(0.0)))
     ranks = materialize(
         nodes.join(has_out, "user_id", "left").select(
-            "user_id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-            F.lit(1.0 / n).alias("rank")),
+            "user_id", F.coalesce("has_out", F.lit(False)).alias("has_out"), start.alias("rank")),
         f"{base}/rank_0")
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     cached = None
@@ -126,16 +131,19 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
                           F.lit(None).cast("boolean").alias("has_out"),
                           F.lit(None).cast("double").alias("prev")))
         own = ranks.select("user_id", F.lit(0.0).alias("inflow"), "has_out", F.col("rank").alias("prev"))
-        teleport = (1.0 - damping) / n + damping * dangling / n
+        # Mass that restarts this round: the teleport share plus the dangling rank.
+        restarting = F.lit((1.0 - damping) + damping * dangling)
+        share = (F.lit(1.0 / n) if restart is None
+                 else F.when(F.col("user_id") == F.lit(restart), F.lit(1.0)).otherwise(F.lit(0.0)))
         # One aggregation per round: inflows and each user's own row meet by user.
         new = (inflow.unionByName(own).groupBy("user_id")
                .agg(F.sum("inflow").alias("inflow"), F.max("has_out").alias("has_out"),
                     F.max("prev").alias("prev"))
                .select("user_id", "has_out",
-                       (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("rank"), "prev")
+                       (restarting * share + F.lit(damping) * F.col("inflow")).alias("rank"), "prev")
                .persist(StorageLevel.MEMORY_AND_DISK))
         stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("change"),
+            F.max(F.try_divide(F.abs(F.col("rank") - F.col("prev")), F.col("rank"))).alias("change"),
             F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
         done = stats["change"] is None or stats["change"] < tol or step == max_iter
         if cached is not None:

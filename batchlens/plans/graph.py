@@ -90,6 +90,13 @@ def follower_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.pagerank(_edges(spark, data_dir))
 
 
+def pagerank_from_top_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personalized PageRank restarting at the most followed account: how close each
+    user is to it along follow links."""
+    edges = _edges(spark, data_dir)
+    return ops.pagerank(edges, restart=ops.most_followed(edges))
+
+
 def follower_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakly connected components labelled by their smallest user id."""
     return ops.connected_components(_edges(spark, data_dir))

@@ -63,16 +63,17 @@ def test_mutual_follows(spark):
     assert rows(ops.mutual_follows(edge_df(spark, edges))) == expected
 
 
-def brute_pagerank(edges, damping=0.85, iters=300):
+def brute_pagerank(edges, damping=0.85, iters=300, restart=None):
     nodes = sorted({x for e in edges for x in e})
     n = len(nodes)
     out = defaultdict(float)
     for dst, src in edges:
         out[src] += 1
-    rank = {v: 1 / n for v in nodes}
+    share = {v: (1 / n if restart is None else float(v == restart)) for v in nodes}
+    rank = dict(share)
     for _ in range(iters):
         dangling = sum(r for v, r in rank.items() if out[v] == 0)
-        new = {v: (1 - damping) / n + damping * dangling / n for v in nodes}
+        new = {v: ((1 - damping) + damping * dangling) * share[v] for v in nodes}
         for dst, src in edges:
             new[dst] += damping * rank[src] / out[src]
         rank = new
@@ -89,6 +90,17 @@ def test_pagerank_matches_power_iteration(spark, seed):
     assert all(abs(got[v] - r) <= 1e-3 * r for v, r in expected.items())
 
 
+def test_personalized_pagerank_matches_power_iteration(spark):
+    edges = random_edges(6)
+    df = edge_df(spark, edges)
+    top = ops.most_followed(df)
+    expected = brute_pagerank(edges, restart=top)
+    got = {r["user_id"]: r["rank"] for r in ops.pagerank(df, restart=top).collect()}
+    assert got.keys() == expected.keys()
+    assert abs(sum(got.values()) - 1) < 1e-9
+    assert all(abs(got[v] - r) <= 1e-3 * r + 1e-12 for v, r in expected.items())
+
+
 def brute_components(edges):
     parent = {}
 
