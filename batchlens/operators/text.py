@@ -220,6 +220,19 @@ def cooccurrence_stripes(lines: DataFrame, rule: Rule = "nonword", line_col: str
     return stripes_from_pairs(cooccurrence_pairs(lines, rule, line_col=line_col))
 
 
+def stripe_relative_frequencies(stripes: DataFrame) -> DataFrame:
+    """Relative frequencies from stripes: each entry divided by its stripe's sum.
+
+    A stripe holds all of a word's neighbours, so the word's total is a sum within
+    the row and no join or shuffle is needed. Columns: ``word, neighbor, frequency``.
+    """
+    totals = stripes.select("word", "stripe", F.aggregate(
+        F.map_values("stripe"), F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("total"))
+    entries = totals.select("word", "total", F.explode_outer("stripe").alias("neighbor", "n"))
+    return entries.filter(F.col("neighbor").isNotNull()).select(
+        "word", "neighbor", (F.col("n") / F.col("total")).cast("double").alias("frequency"))
+
+
 def merge_stripes(stripes: DataFrame) -> DataFrame:
     """Sum stripes element-wise per word; a neighbour missing on one side counts 0.
 

@@ -134,6 +134,12 @@ def relative_frequencies(spark: SparkSession, data_dir: str, out_dir: str | None
     return store(ops.relative_frequencies(_corpus(spark, data_dir)), output_dir(spark, out_dir, "relfreq"))
 
 
+def stripe_relative_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative frequencies computed from the stripes (one map per word) rather than
+    from pairs and joined totals."""
+    return ops.stripe_relative_frequencies(ops.cooccurrence_stripes(_corpus(spark, data_dir)))
+
+
 def top_neighbors_per_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most likely neighbours of each word."""
     return ops.top_neighbors(_corpus(spark, data_dir), 5)
@@ -233,6 +239,7 @@ RELATIVE_FREQUENCIES_SQL = f"""
 SELECT word, neighbor, n::DOUBLE / sum(n) OVER (PARTITION BY word) AS frequency
 FROM ({COOCCURRENCE_PAIRS_SQL})
 """
+STRIPE_RELATIVE_FREQUENCIES_SQL = RELATIVE_FREQUENCIES_SQL
 TOP_NEIGHBORS_PER_WORD_SQL = f"""
 SELECT word, CAST(rank AS INT) AS rank, neighbor, frequency FROM (
   SELECT *, row_number() OVER (PARTITION BY word ORDER BY frequency DESC, neighbor) AS rank

@@ -80,6 +80,7 @@ PAIR_CHECKS = [
     (text.cooccurrence_pairs, text.COOCCURRENCE_PAIRS_SQL),
     (text.cooccurrence_excluding_stopwords, text.COOCCURRENCE_EXCLUDING_STOPWORDS_SQL),
     (text.relative_frequencies, text.RELATIVE_FREQUENCIES_SQL),
+    (text.stripe_relative_frequencies, text.STRIPE_RELATIVE_FREQUENCIES_SQL),
     (text.top_neighbors_per_word, text.TOP_NEIGHBORS_PER_WORD_SQL),
     (text.cooccurrence_stripes, text.COOCCURRENCE_STRIPES_SQL),
     (text.write_stripes_tsv, text.WRITE_STRIPES_TSV_SQL),
