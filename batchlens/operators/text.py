@@ -17,10 +17,10 @@ jobs are built to keep that work spread and small:
 4. Only pairs with ``a < b`` are formed and summed, with partial aggregation before
    the shuffle; the symmetric matrix is mirrored afterwards.
 
-Explosions use ``explode_outer`` followed by a null filter. A plain ``explode``
-makes the optimizer infer a non-empty-array filter, which evaluates the whole
-tokenizer a second time (and, for the pair jobs, is pushed below the line
-aggregation).
+Explosions use ``explode_outer`` followed by a null filter. For an ``explode`` of
+an array column computed in an earlier projection, the optimizer infers a
+non-empty-array filter and pushes it below that projection (for the pair jobs, below
+the line aggregation), where it evaluates the whole tokenizer a second time.
 """
 
 from __future__ import annotations

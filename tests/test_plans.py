@@ -2,6 +2,8 @@
 Cartesian products, ordered limits and per-group limits where expected, and a
 broadcast side input for the stop list."""
 
+import re
+
 import pytest
 
 from batchlens.operators import flights, flows, graph, text
@@ -67,3 +69,13 @@ def test_no_python_or_cartesian(tables, build):
 def test_pairs_expansion_is_spread(tables):
     p = plan(text.cooccurrence_pairs(tables.corpus()))
     assert "RoundRobinPartitioning" in p
+
+
+@pytest.mark.parametrize("build", [
+    lambda t: text.word_count(t.corpus(), "nonword"),
+    lambda t: text.cooccurrence_pairs(t.corpus()),
+])
+def test_no_filter_re_evaluates_the_tokenizer(tables, build):
+    filters = [line for line in plan(build(tables)).split("\n") if re.search(r"\bFilter\b", line)]
+    extra = [f for f in filters if "regexp_extract_all" in f and "array_distinct" not in f]
+    assert extra == []
