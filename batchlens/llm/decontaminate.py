@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.llm.documents import document_key, free_name
 from batchlens.llm.words import ALPHANUMERIC, slices, split_words
 from batchlens.sources.tables import TableFolder, materialize
 
@@ -217,3 +218,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                     (F.size("exact") > 0).alias("contaminated"),
                     covered(F.filter("matches", lambda m: m["moved"])).cast("long").alias("n_near")))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that hold no window of the benchmark. Rows that agree in id and text are judged
+    alike; null and empty texts stay."""
+    key = free_name(docs, "_doc")
+    keyed = docs.withColumn(key, document_key(doc_id, text))
+    found = find_benchmark(keyed, benchmark, doc_id=key, text=text)
+    hit = found.filter(F.exists("matches", lambda m: ~m["moved"])).select(F.col("id").alias(key)).distinct()
+    return keyed.join(hit, key, "left_anti").drop(key)

@@ -31,6 +31,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def id_bucket(doc_id: str, buckets: int) -> Column:
+def id_bucket(doc_id: Column, buckets: int) -> Column:
     """crc32 of the id written as text, modulo ``buckets``; null ids fall in bucket 0."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % buckets, F.lit(0))
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % buckets, F.lit(0))

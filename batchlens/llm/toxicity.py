@@ -278,7 +278,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     docs = tables.table("documents").select("doc_id", "text")
     labels = tables.table("labels").select("doc_id", "toxic")
-    model = learn(docs, labels.filter(id_bucket("doc_id", 5) != 0))
+    model = learn(docs, labels.filter(id_bucket(F.col("doc_id"), 5) != 0))
     return score_documents(docs, model).select(
-        "doc_id", (id_bucket("doc_id", 5) == 0).alias("held_out"), "score",
+        "doc_id", (id_bucket(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
