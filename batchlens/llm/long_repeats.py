@@ -16,18 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.lookup import (block_texts, block_totals, corpus_totals, count_shards, text_blocks,
-                                  with_totals)
+from batchlens.llm.lookup import (block_texts, block_totals, corpus_totals, count_shards, marked,
+                                  repeated_bits, text_blocks, with_totals)
 from batchlens.llm.words import text_bytes, window_hashes
 from batchlens.sources.tables import TableFolder
 
 THRESHOLD = 400
 # Length of the sampled strings.
-SAMPLE = 64
-# Bits that remember which samples repeat. A sample that shares its bit with a repeated one only
-# sends positions to the next round in vain.
-FILTER_BITS = 1 << 27
-SEGMENT_BITS = 1 << 18
+SAMPLE = 200
+# Bits that remember which samples repeat. A sample that shares its bit with another only sends
+# positions to the next round in vain.
+FILTER_BITS = 1 << 28
+# Text bytes in a block: hashes of all positions take many times as much memory.
+BLOCK_BYTES = 1 << 21
 
 
 def _sliding(values: np.ndarray, size: int, choose: np.ufunc) -> np.ndarray:
@@ -57,36 +58,21 @@ def _windows(data: np.ndarray, bounds: np.ndarray, threshold: int, sample: int)
 
 
 def repeated_samples(blocks: DataFrame, threshold: int, sample: int, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit field of fixed size that marks the samples standing at two or more places."""
+    """A bit field that marks the samples standing at two or more places."""
     reach = threshold - sample + 1
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                data, bounds = text_bytes(block_texts(batch, row))
-                start, least = _windows(data, bounds, threshold, sample)
-                chosen = np.zeros(0, np.uint64)
-                if len(start):
-                    # A position is a sample if it has the least hash of any string around it.
-                    hashes = window_hashes(data, sample)
-                    around = np.zeros(len(hashes) + reach - 1, np.uint64)
-                    around[start + reach - 1] = least
-                    chosen = hashes[hashes == _sliding(around, reach, np.maximum)]
-                yield pa.RecordBatch.from_arrays([pa.array(chosen.view(np.int64))], names=["sample"])
-
-    def mark(table: pa.Table) -> pa.Table:
-        field = np.zeros(SEGMENT_BITS, bool)
-        field[table["bit"].to_numpy() % SEGMENT_BITS] = True
-        return pa.table({"segment": table["segment"][:1], "bits": pa.array([np.packbits(field).tobytes()])})
-
-    marked = (blocks.select("bounds", "texts").mapInArrow(choose, "sample long").groupBy("sample").count()
-              .filter("count > 1").select(F.pmod("sample", F.lit(bits)).alias("bit")).distinct()
-              .withColumn("segment", F.floor(F.col("bit") / SEGMENT_BITS))
-              .groupBy("segment").applyInArrow(mark, "segment long, bits binary").toArrow())
-    field = np.zeros((max(bits // SEGMENT_BITS, 1), SEGMENT_BITS // 8), np.uint8)
-    for segment, own in zip(marked["segment"].to_pylist(), marked["bits"].to_pylist(), strict=True):
-        field[segment] = np.frombuffer(own, np.uint8)
-    return field.ravel()
+    def choose(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for row in range(batch.num_rows):
+            data, bounds = text_bytes(block_texts(batch, row))
+            start, least = _windows(data, bounds, threshold, sample)
+            if len(start):
+                # A position is a sample if it has the least hash of any string around it.
+                hashes = window_hashes(data, sample)
+                around = np.zeros(len(hashes) + reach - 1, np.uint64)
+                around[start + reach - 1] = least
+                yield hashes[hashes == _sliding(around, reach, np.maximum)]
+
+    return repeated_bits(blocks.select("bounds", "texts"), choose, bits)
 
 
 def remove_long_repeats(docs: DataFrame, threshold: int = THRESHOLD, sample: int = SAMPLE,
@@ -98,15 +84,15 @@ def remove_long_repeats(docs: DataFrame, threshold: int = THRESHOLD, sample: int
     of the corpus; no place is spared. Strings never reach from one text into another. Null texts count
     as empty, and texts shorter than the threshold stay whole. Strings are compared by 64-bit hashes.
     """
-    blocks = text_blocks(docs, doc_id, text)
+    blocks = text_blocks(docs, doc_id, text, BLOCK_BYTES)
     shards = count_shards(blocks)
     sent = docs.sparkSession.sparkContext.broadcast(repeated_samples(blocks, threshold, sample))
 
     def candidates(texts: pa.Array) -> tuple[np.ndarray, ...]:
         data, bounds = text_bytes(texts)
         start, least = _windows(data, bounds, threshold, sample)
-        bit = (least.view(np.int64) % (len(sent.value) * 8)).astype(np.int64)
-        start = start[(sent.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1]
+        start = start[marked(sent.value, least)]
+        del least
         value = window_hashes(data, threshold)[start]
         order = np.argsort(value)
         value = value[order]
@@ -132,7 +118,7 @@ def remove_long_repeats(docs: DataFrame, threshold: int = THRESHOLD, sample: int
                     [batch.column("docs")[row].values, pa.array(np.diff(bounds)), pa.array(spans, kind),
                      pa.array(kept, pa.binary())], names=["doc", "n_bytes", "removed", "kept"])
 
-    totals = corpus_totals(blocks, shards, lambda texts, _: candidates(texts)[3:])
+    totals = corpus_totals(blocks, shards, lambda texts, _: candidates(texts)[3:], enough=2)
     doc_type = blocks.schema["docs"].dataType.elementType.simpleString()
     return with_totals(blocks, totals).mapInArrow(
         cut, f"doc {doc_type}, n_bytes long, removed array<struct<first:long,last:long>>, kept binary")

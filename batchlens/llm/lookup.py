@@ -26,8 +26,12 @@ SHARD_BYTES = 1 << 23
 CLASSES = 4
 
 
-def _pack(array: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(array).tobytes(), "zstd", asbytes=True)
+# Bits of one part of a bit field.
+SEGMENT_BITS = 1 << 18
+
+
+def _pack(array: np.ndarray, level: int = 1) -> bytes:
+    return pa.Codec("zstd", compression_level=level).compress(np.ascontiguousarray(array).tobytes(), asbytes=True)
 
 
 def _unpack(data: pa.Scalar, size: int, dtype) -> np.ndarray:
@@ -36,8 +40,9 @@ def _unpack(data: pa.Scalar, size: int, dtype) -> np.ndarray:
     return np.frombuffer(raw, dtype, size)
 
 
-def text_blocks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Store documents in blocks: ``block, docs`` (their keys), ``bounds, texts`` (compressed).
+def text_blocks(docs: DataFrame, doc_id: str, text: str, size: int = BLOCK_BYTES) -> DataFrame:
+    """Store documents in blocks of ``size`` bytes: ``block, docs`` (their keys), ``bounds, texts``
+    (compressed well, for they are stored and then sent once).
 
     Null texts count as empty.
     """
@@ -45,12 +50,12 @@ def text_blocks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in slices(batch.column(1), BLOCK_BYTES):
+            for row, texts in slices(batch.column(1), size):
                 data, bounds = text_bytes(texts)
                 own = batch.column(0).slice(row, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own),
-                     pa.array([bounds]), pa.array([_pack(data)], pa.binary())], names=["docs", "bounds", "texts"])
+                     pa.array([bounds]), pa.array([_pack(data, 9)], pa.binary())], names=["docs", "bounds", "texts"])
 
     doc_type = keyed.schema["doc"].dataType.simpleString()
     rows = keyed.mapInArrow(pack, f"docs array<{doc_type}>, bounds array<long>, texts binary")
@@ -72,13 +77,15 @@ def count_shards(blocks: DataFrame) -> int:
 
 
 def corpus_totals(blocks: DataFrame, shards: int,
-                  values: Callable[[pa.Array, pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+                  values: Callable[[pa.Array, pa.Array], tuple[np.ndarray, np.ndarray]],
+                  enough: int | None = None) -> DataFrame:
     """Totals of the values of every block: ``block, totals`` (one entry for each shard) and, in
     rows without a block, ``kinds`` and ``total`` of each shard.
 
     ``values(texts, docs)`` gives the block's sorted distinct 64-bit values and a count for each,
     which may be 0 to ask only. ``kinds`` is the number of distinct values with a total above 0, and
-    ``total`` the sum of all counts, both for each class, the value modulo ``CLASSES``.
+    ``total`` the sum of all counts, both for each class, the value modulo ``CLASSES``. Answers may stop
+    at ``enough`` where the caller only asks whether a total reaches it.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +111,7 @@ def corpus_totals(blocks: DataFrame, shards: int,
         total = np.add.reduceat(count[order].astype(np.int64), np.flatnonzero(new))
         kind = (value[new] % np.uint64(CLASSES)).astype(np.int64)
         answer = np.empty(len(value), np.int64)
-        answer[order] = total[np.cumsum(new) - 1]
+        answer[order] = (total if enough is None else np.minimum(total, enough))[np.cumsum(new) - 1]
         parts = np.split(answer, np.cumsum(size)[:-1])
         return pa.table({
             "block": pa.concat_arrays([table["block"].combine_chunks(), pa.array([None], pa.int64())]),
@@ -141,3 +148,48 @@ def block_totals(batch: pa.RecordBatch, row: int, value: np.ndarray, shards: int
     answers = batch.column("answers")[row]
     parts = [_unpack(x, n, np.int64) for x, n in zip(answers.values if size else [], size, strict=True)]
     return np.concatenate([*parts, np.zeros(0, np.int64)])
+
+
+def repeated_bits(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> np.ndarray:
+    """A bit field of fixed size that marks every 64-bit value that ``find`` gives twice or more.
+
+    Values that share a bit are marked as well, so an unmarked value is unique for certain and a marked
+    one may be. Only the numbers of bits travel, as sorted lists.
+    """
+    size = min(bits, SEGMENT_BITS)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in find(batch):
+                bit = np.sort((value % np.uint64(bits)).astype(np.uint32))
+                cuts = np.searchsorted(bit, np.arange(0, bits + 1, size))
+                part = np.flatnonzero(np.diff(cuts))
+                lists = [_pack(np.diff(bit[cuts[p]:cuts[p + 1]] - p * size, prepend=0).astype(np.uint32))
+                         for p in part.tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part.astype(np.int32)), pa.array(np.diff(cuts)[part].astype(np.int32)),
+                     pa.array(lists, pa.binary())], names=["segment", "size", "gaps"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Batches come one by one, so a segment takes the same memory however much was sent.
+        count = np.zeros(size, np.uint8)
+        for batch in batches:
+            for gaps, n in zip(batch.column("gaps"), batch.column("size").to_pylist(), strict=True):
+                own = np.bincount(np.cumsum(_unpack(gaps, n, np.uint32)), minlength=size)
+                count = np.minimum(count + np.minimum(own, 2), 2).astype(np.uint8)
+            segment = batch.column("segment").slice(0, 1)
+        yield pa.RecordBatch.from_arrays([segment, pa.array([np.packbits(count > 1).tobytes()], pa.binary())],
+                                         names=["segment", "bits"])
+
+    parts = (sets.mapInArrow(send, "segment int, size int, gaps binary")
+             .groupBy("segment").applyInArrow(mark, "segment int, bits binary").toArrow())
+    field = np.zeros((bits // size, size // 8), np.uint8)
+    for segment, own in zip(parts["segment"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+        field[segment] = np.frombuffer(own, np.uint8)
+    return field.ravel()
+
+
+def marked(field: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Which values are marked in a bit field."""
+    bit = value % np.uint64(len(field) * 8)
+    return (field[(bit >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.documents import document_key, free_name
+from batchlens.llm.lookup import marked, repeated_bits
 from batchlens.llm.words import NON_SPACE, mix, shingles, slices, split_words
 from batchlens.operators.graph import connected_components
 from batchlens.sources.tables import TableFolder, materialize
@@ -29,6 +30,8 @@ SHINGLE = 5
 # Shingles whose frequency is known to the order; all others count as rare. The order may be any,
 # so the bound does not touch the result.
 MAX_FREQUENT = 1 << 18
+# Bits that remember which shingles repeat; they, too, only touch the order.
+REPEAT_BITS = 1 << 28
 # Shingles compared in one task. A cluster with more is compared in parts, two at a time.
 TILE = 2_000_000
 
@@ -65,20 +68,37 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray
     return value[order], (len(value) - order).astype(np.int64)
 
 
-def _prefixes(docs: DataFrame, doc_id: str, text: str, size: int, frequent) -> tuple[DataFrame, DataFrame]:
-    """Members ``doc, n_shingles, digest, grp`` of all documents, and ``grp, shingle`` of all prefixes."""
+def shingle_order(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What orders all shingles: a bit field of those that may repeat, and ``frequent_shingles``.
+
+    Shingles known to be unique come first. A document with enough of them has no other shingle in its
+    prefix, and needs no comparison at all.
+    """
+    def find(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, texts in slices(batch.column(0)):
+            yield np.concatenate(text_sets(texts, size))
+
+    return repeated_bits(docs.select(text), find, REPEAT_BITS), *frequent_shingles(docs, text, size)
+
+
+def _prefixes(docs: DataFrame, doc_id: str, text: str, size: int, order) -> tuple[DataFrame, DataFrame]:
+    """Members ``doc, n_shingles, digest, grp`` of all documents, and ``grp, shingle`` of those shingles of
+    all prefixes that may repeat."""
     spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(frequent)
+    sent = spark.sparkContext.broadcast(order)
     keyed = docs.select(document_key(doc_id, text).alias("doc"), F.col(text).alias("text"))
 
     def prefix(own: np.ndarray) -> np.ndarray:
-        value, often = sent.value
+        field, value, often = sent.value
         n = prefix_length(len(own))
-        if not len(value):
-            return own[:n]
-        at = np.minimum(np.searchsorted(value, own), len(value) - 1)
-        rank = np.where(value[at] == own, often[at], 0)
-        return own[np.argsort(rank, kind="stable")[:n]] if rank.any() else own[:n]
+        repeats = marked(field, own)
+        if len(own) - np.count_nonzero(repeats) >= n:
+            return own[~repeats][:n]
+        rank = repeats.astype(np.int64)
+        if len(value):
+            at = np.minimum(np.searchsorted(value, own), len(value) - 1)
+            rank += np.where(value[at] == own, often[at], 0)
+        return own[np.argsort(rank, kind="stable")[:n]]
 
     def name(values: np.ndarray, n: int) -> int:
         with np.errstate(over="ignore"):
@@ -102,7 +122,8 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, size: int, frequent) -> t
                 groups = {}
                 for own in text_sets(texts, size):
                     if len(own):
-                        groups.setdefault(name(first := prefix(own), len(own)), first)
+                        first = prefix(own)
+                        groups.setdefault(name(first, len(own)), first[marked(sent.value[0], first)])
                 length = [len(x) for x in groups.values()]
                 value = np.concatenate([*groups.values(), np.zeros(0, np.uint64)])
                 yield pa.RecordBatch.from_arrays(
@@ -193,9 +214,8 @@ def similar_classes(docs: DataFrame, size: int = SHINGLE, doc_id: str = "doc_id"
     than ``size`` words has one shingle, all its words; null and empty texts have none and are
     linked with nothing. Sets and groups are known by 64-bit hashes.
     """
-    frequent = frequent_shingles(docs, text, size)
-    members, entries = _prefixes(docs, doc_id, text, size, frequent)
-    members = materialize(members, purpose="members")
+    members, entries = _prefixes(docs, doc_id, text, size, shingle_order(docs, text, size))
+    members, entries = materialize(members, purpose="members"), materialize(entries, purpose="prefixes")
     # The smallest group of a shingle stands for all its groups.
     lists = (entries.groupBy("shingle").agg(F.min("grp").alias("lead"), F.max("grp").alias("last"))
              .filter("lead < last").select("shingle", "lead"))
