@@ -27,7 +27,7 @@ CLASSES = 4
 
 
 # Bits of one part of a bit field.
-SEGMENT_BITS = 1 << 18
+SEGMENT_BITS = 1 << 21
 
 
 def _pack(array: np.ndarray, level: int = 1) -> bytes:
@@ -174,9 +174,10 @@ def repeated_bits(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.
         # Batches come one by one, so a segment takes the same memory however much was sent.
         count = np.zeros(size, np.uint8)
         for batch in batches:
-            for gaps, n in zip(batch.column("gaps"), batch.column("size").to_pylist(), strict=True):
-                own = np.bincount(np.cumsum(_unpack(gaps, n, np.uint32)), minlength=size)
-                count = np.minimum(count + np.minimum(own, 2), 2).astype(np.uint8)
+            lists = [np.cumsum(_unpack(gaps, n, np.uint32), dtype=np.int64)
+                     for gaps, n in zip(batch.column("gaps"), batch.column("size").to_pylist(), strict=True)]
+            own = np.bincount(np.concatenate(lists), minlength=size)
+            count = np.minimum(count + np.minimum(own, 2), 2).astype(np.uint8)
             segment = batch.column("segment").slice(0, 1)
         yield pa.RecordBatch.from_arrays([segment, pa.array([np.packbits(count > 1).tobytes()], pa.binary())],
                                          names=["segment", "bits"])
