@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.columns import utc_hour_start, utc_month, utc_year
-from batchlens.operators.relational import top_k, top_k_per_group
+from batchlens.operators.relational import estimated_distinct, top_k, top_k_per_group
 
 SIDES = {"client": "ip_c", "server": "ip_s"}
 
@@ -98,10 +98,9 @@ def server_distinct_clients(flows: DataFrame) -> DataFrame:
                                       F.count("ip_c").alias("clients"))
 
 
-def approx_server_distinct_clients(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null clients per server."""
-    return flows.groupBy("ip_s").agg(
-        F.approx_count_distinct("ip_c", rsd).cast("double").alias("clients"))
+def approx_server_distinct_clients(flows: DataFrame) -> DataFrame:
+    """Estimated distinct non-null clients per server."""
+    return flows.groupBy("ip_s").agg(estimated_distinct("ip_c").alias("clients"))
 
 
 def domain_traffic(flows: DataFrame) -> DataFrame:

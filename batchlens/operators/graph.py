@@ -11,11 +11,13 @@ and a lost executor costs one round at most.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.relational import BROADCAST_MAX_ROWS, top_k
+from batchlens.operators.relational import estimated_distinct, BROADCAST_MAX_ROWS, top_k
 from batchlens.session import work_dir
 from batchlens.sources.tables import materialize
 
@@ -60,10 +62,9 @@ def degree_histogram(edges: DataFrame) -> DataFrame:
     return follower_counts(edges).groupBy("followers").agg(F.count(F.lit(1)).alias("users"))
 
 
-def approx_distinct_followers(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct followers per user."""
-    return valid_edges(edges).groupBy("id").agg(
-        F.approx_count_distinct("fr", rsd).cast("double").alias("distinct_followers"))
+def approx_distinct_followers(edges: DataFrame) -> DataFrame:
+    """Estimated distinct followers per user, from a sketch that is exact for small counts."""
+    return valid_edges(edges).groupBy("id").agg(estimated_distinct("fr").alias("distinct_followers"))
 
 
 def mutual_follows(edges: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
         stats = new.agg(
             F.max(F.try_divide(F.abs(F.col("rank") - F.col("prev")), F.col("rank"))).alias("change"),
             F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        done = stats["change"] is None or stats["change"] < tol or step == max_iter
+        done = stats["change"] is None or stats["change"] < tol
         if cached is not None:
             cached.unpersist()
         cached = new
@@ -159,6 +160,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
         dangling = stats["dangling"] or 0.0
         if done:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
     links.unpersist()
     return ranks.select("user_id", "rank")
 
@@ -169,7 +172,7 @@ def _edge_checksum(e: DataFrame):
     return row["n"], row["h"]
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Weakly connected components, each labelled by its smallest user id.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected
@@ -184,7 +187,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     cur = materialize(e.select(F.greatest("id", "fr").alias("u"), F.least("id", "fr").alias("v"))
                       .distinct(), f"{base}/edges_0")
     prev = _edge_checksum(cur)
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         # Large star: link every larger neighbour of u to the minimum of u's
         # closed neighbourhood.
         both = cur.select("u", "v").union(cur.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -213,7 +216,7 @@ def most_followed(edges: DataFrame):
     return None if row is None else row["id"]
 
 
-def hops_to(edges: DataFrame, target, max_rounds: int = 10_000) -> DataFrame:
+def hops_to(edges: DataFrame, target) -> DataFrame:
     """Least number of follow steps from every user to ``target``.
 
     Breadth-first search backwards along the edges, one join per distance. The
@@ -225,18 +228,16 @@ def hops_to(edges: DataFrame, target, max_rounds: int = 10_000) -> DataFrame:
     if target is None:
         return spark.createDataFrame([], "user_id bigint, hops int")
     follows = materialize(valid_edges(edges).select("fr", "id").distinct(), f"{base}/edges")
-    visited = materialize(spark.createDataFrame([(int(target), 0)], "user_id bigint, hops int"),
-                          f"{base}/visited_0")
-    frontier, size = visited.select("user_id"), 1
-    for step in range(1, max_rounds + 1):
+    # Every distance is one folder of the visited users, so a round only adds its own.
+    frontier = materialize(spark.createDataFrame([(int(target),)], "user_id bigint"), f"{base}/visited/hops=0")
+    size = 1
+    for step in count(1):
+        visited = spark.read.schema("user_id bigint, hops int").parquet(f"{base}/visited")
         side = F.broadcast(frontier) if size <= BROADCAST_MAX_ROWS else frontier
         reached = (follows.join(side.withColumnRenamed("user_id", "id"), "id")
                    .select(F.col("fr").alias("user_id")).distinct()
                    .join(visited.select("user_id"), "user_id", "left_anti"))
-        frontier = materialize(reached, f"{base}/frontier_{step}")
+        frontier = materialize(reached, f"{base}/visited/hops={step}")
         size = frontier.count()
         if size == 0:
-            break
-        visited = materialize(visited.union(frontier.select("user_id", F.lit(step).cast("int").alias("hops"))),
-                              f"{base}/visited_{step}")
-    return visited
+            return visited

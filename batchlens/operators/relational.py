@@ -47,6 +47,12 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], measure: str | Sequence
     return ranked.drop(rn)
 
 
+def estimated_distinct(column: str) -> Column:
+    """Estimated number of distinct non-null values of a group, as a double. The sketch lists few
+    values as they are and stays within a few percent beyond, so small groups stay small."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14))).cast("double")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.tokenize import tokenize, with_token_frequencies
-from batchlens.operators.relational import EMBED_MAX_VALUES, bounded_values, broadcast_if_small, top_k_per_group
+from batchlens.operators.relational import estimated_distinct, EMBED_MAX_VALUES, bounded_values, broadcast_if_small, top_k_per_group
 from batchlens.sources.text import word_list
 
 Rule = str | Callable[[Column | str], Column]
@@ -264,10 +264,10 @@ def top_words_per_file(corpus: DataFrame, k: int = 10, rule: Rule = "nonword") -
         .select("path", "rank", "word", "n")
 
 
-def approx_distinct_words_per_file(corpus: DataFrame, rule: Rule = "nonword", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each file's number of distinct tokens."""
+def approx_distinct_words_per_file(corpus: DataFrame, rule: Rule = "nonword") -> DataFrame:
+    """Estimate of each file's number of distinct tokens."""
     return tokens(corpus, rule, keep=["path"]).groupBy("path").agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+        estimated_distinct("word").alias("distinct_words"))
 
 
 def heavy_hitters(lines: DataFrame, share: float = 0.001, rule: Rule = "nonword",

@@ -16,7 +16,13 @@ def tables(spark: SparkSession, data_dir: str) -> TableFolder:
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return out_dir.rstrip("/") if out_dir else work_dir(spark, job)
+    """Where a job writes: ``out_dir``, which must not exist yet, or a fresh work folder."""
+    if not out_dir:
+        return work_dir(spark, job)
+    path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise FileExistsError(f"the output folder {out_dir} already exists")
+    return out_dir.rstrip("/")
 
 
 def store(result: DataFrame, base: str,

@@ -52,6 +52,12 @@ def client_server_connection_report_from_logs(spark: SparkSession, paths, out_di
     return connection_report(read_flows(spark, paths), out_dir)
 
 
+def client_connection_counts_from_logs(spark: SparkSession, paths, out_dir: str) -> DataFrame:
+    """Connections per client address over space-separated flow log files."""
+    return store(ops.connection_counts(read_flows(spark, paths), "client"),
+                 output_dir(spark, out_dir, "client_connections"))
+
+
 def connection_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Connections over every grouping of client and UTC year, stored as a report."""
     return store(ops.connection_cube(_flows(spark, data_dir)), output_dir(spark, out_dir, "connection_cube"))

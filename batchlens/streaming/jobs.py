@@ -38,7 +38,8 @@ def read_table_stream(spark: SparkSession, folder: str, name_glob: str | None =
 
 
 def _table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger) -> DataFrame:
-    return read_table_stream(spark, data_dir, f"{table}.parquet", max_files_per_trigger)
+    # A pattern matches a table stored as one file as well as a folder of part files.
+    return read_table_stream(spark, f"{data_dir}/{table}.parque[t]", None, max_files_per_trigger)
 
 
 def _start(counts: DataFrame, out_dir: str, name: str, finish=None, side=None,
