@@ -182,3 +182,9 @@ def arrdelay_quantiles(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .select("carrier", "n",
                     F.get(F.col("_q"), 0).cast("int").alias("p50"),
                     F.get(F.col("_q"), 1).cast("int").alias("p90")))
+
+
+def delay_rates_by_distance(flights: DataFrame, band: int = 250, threshold: int = DELAY_THRESHOLD) -> DataFrame:
+    """``delay_rates`` per route distance band, named by its least distance ``band_start``."""
+    start = (F.floor(F.col("dist") / band) * band).cast("int")
+    return delay_rates(flights.withColumn("band_start", start), ["band_start"], threshold)

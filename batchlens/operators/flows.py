@@ -116,3 +116,10 @@ def hourly_connections(flows: DataFrame) -> DataFrame:
     """Connections per UTC start hour of ``first_time_abs``; empty hours have no row."""
     return (flows.groupBy(utc_hour_start("first_time_abs").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("connections")))
+
+
+def server_port_connections(flows: DataFrame) -> DataFrame:
+    """Connections and distinct clients per server port, counted like
+    ``server_distinct_clients`` so that a busy port is spread over many tasks."""
+    pairs = flows.groupBy("port_s", "ip_c").agg(F.count(F.lit(1)).alias("rows"))
+    return pairs.groupBy("port_s").agg(F.sum("rows").alias("connections"), F.count("ip_c").alias("clients"))

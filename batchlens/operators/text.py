@@ -284,3 +284,14 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001, rule: Rule = "nonword"
     return counts.filter(F.col("n") >= F.lit(threshold)).select(
         "word", F.col("n").cast("double").alias("est_n"))
 
+
+
+def adjacent_pairs(lines: DataFrame, rule: Rule = "nonword", line_col: str = "line") -> DataFrame:
+    """Ordered pairs of tokens that follow one another on a line: ``word, next_word, n``."""
+    words = lines.select(tokenize(line_col, rule).alias("words")).filter(F.size("words") > 1)
+    following = F.slice(F.col("words"), F.lit(2), F.size("words"))
+    pairs = words.select(F.arrays_zip(F.col("words").alias("word"), following.alias("next_word")).alias("pairs"))
+    return (pairs.select(F.explode_outer("pairs").alias("pair"))
+            .select(F.col("pair.word").alias("word"), F.col("pair.next_word").alias("next_word"))
+            .filter(F.col("next_word").isNotNull())
+            .groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n")))

@@ -343,3 +343,11 @@ SELECT year, month, carrier, flights,
 FROM (SELECT year, month, carrier, count(*) AS flights FROM airline_ontime
       WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month, carrier)
 """
+
+
+def delay_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of late arrivals per 250-mile band of route distance."""
+    return ops.delay_rates_by_distance(tables(spark, data_dir).flights())
+
+
+DELAY_BY_DISTANCE_BAND_SQL = _delay_sql("CAST(floor(dist / 250.0) * 250 AS INT) AS band_start", "1")

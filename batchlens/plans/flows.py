@@ -157,3 +157,13 @@ FROM (SELECT ip_c,
       FROM tcp_flows)
 GROUP BY CUBE (ip_c, year, month)
 """
+
+
+def server_port_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections and distinct clients per server port."""
+    return ops.server_port_connections(_flows(spark, data_dir))
+
+
+SERVER_PORT_CONNECTIONS_SQL = """
+SELECT port_s, count(*) AS connections, count(DISTINCT ip_c) AS clients FROM tcp_flows GROUP BY port_s
+"""

@@ -271,3 +271,8 @@ APPROX_TOP_WORDS_SQL = f"""
 SELECT word, CAST(n AS DOUBLE) AS est_n FROM ({WORD_COUNT_NONWORD_SQL})
 WHERE n >= 0.001 * (SELECT sum(n) FROM ({WORD_COUNT_NONWORD_SQL}))
 """
+
+
+def adjacent_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each token directly follows another on a line."""
+    return ops.adjacent_pairs(_corpus(spark, data_dir))
