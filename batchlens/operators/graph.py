@@ -3,17 +3,16 @@
 Valid edges have both ends present. Repeated edges and self-follows are kept and
 count each time, because nothing in the source data removes them.
 
-The iterative algorithms (PageRank, connected components, follow distance) run one
-Spark job per round and store each round's state as a table in the session's
-checkpoint folder, so the plan of round k never holds the lineage of rounds 1..k-1
-and a lost executor costs one round at most.
+The iterative algorithms (PageRank, connected components, follow distance) store their
+state as a table in the session's checkpoint folder, after every round or, for PageRank,
+every few rounds. Plans never hold the lineage of earlier rounds, and a lost executor
+costs the rounds since the last table at most.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,22 +86,25 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return e.select(F.col("id").alias("user_id")).union(e.select(F.col("fr").alias("user_id"))).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
-             max_iter: int = 200, store_every: int = 5, restart=None) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-4,
+             max_iter: int = 200, rounds_per_job: int = 5, restart=None) -> DataFrame:
     """PageRank with rank flowing from follower to followed.
 
     Each valid edge is one link ``fr -> id``; repeats add weight, self-follows are
     links. Users without links out spread their rank evenly over all users. Ranks
     sum to 1. Iterates until no positive rank changes by more than ``tol`` relative
-    to its value (the error left is then about ``tol * damping / (1 - damping)``).
+    to its value over ``rounds_per_job`` rounds, and fails if ``max_iter`` rounds do
+    not get there.
 
     With ``restart`` (a user id), the random surfer restarts at that user instead of
     at a uniformly chosen one, and users without links out send their rank there:
     personalized PageRank, ranking users by their closeness to ``restart``.
 
-    Each round is cached and measured by one aggregate. Every ``store_every``
-    rounds, and at the end, the ranks are written to the checkpoint folder, so a
-    lost executor recomputes at most that many rounds.
+    Rank that users without links out hold restarts where the surfer does, so it
+    only scales all ranks alike. The rounds leave it out and the end divides by the
+    total, which lets several rounds run as one job without a global sum between
+    them. Each job's ranks are written to the checkpoint folder, so a lost executor
+    recomputes at most that many rounds.
     """
     spark = edges.sparkSession
     base = work_dir(spark, "pagerank")
@@ -110,60 +112,28 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 2e-5,
         .agg(F.count(F.lit(1)).alias("w"))
     out_w = links.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = materialize(links.join(out_w, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_w")).alias("p")), f"{base}/links")
-    links = links.persist(StorageLevel.MEMORY_AND_DISK)
-    nodes = graph_nodes(edges)
-    n = nodes.count()
-    if n == 0:
-        links.unpersist()
-        return spark.createDataFrame([], "user_id bigint, rank double")
-    has_out = out_w.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out"))
-    start = (F.lit(1.0 / n) if restart is None
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p")), f"{base}/links")
+    share = (F.lit(1.0) if restart is None
              else F.when(F.col("user_id") == F.lit(restart), F.lit(1.0)).otherwise(F.lit(0.0)))
-    ranks = materialize(
-        nodes.join(has_out, "user_id", "left").select(
-            "user_id", F.coalesce("has_out", F.lit(False)).alias("has_out"), start.alias("rank")),
-        f"{base}/rank_0")
-    dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    cached = None
-    for step in range(1, max_iter + 1):
-        inflow = (links.join(ranks.select(F.col("user_id").alias("src"), "rank"), "src")
-                  .select(F.col("dst").alias("user_id"), (F.col("rank") * F.col("p")).alias("inflow"),
-                          F.lit(None).cast("boolean").alias("has_out"),
-                          F.lit(None).cast("double").alias("prev")))
-        own = ranks.select("user_id", F.lit(0.0).alias("inflow"), "has_out", F.col("rank").alias("prev"))
-        # Mass that restarts this round: the teleport share plus the dangling rank.
-        restarting = F.lit((1.0 - damping) + damping * dangling)
-        share = (F.lit(1.0 / n) if restart is None
-                 else F.when(F.col("user_id") == F.lit(restart), F.lit(1.0)).otherwise(F.lit(0.0)))
-        # One aggregation per round: inflows and each user's own row meet by user.
-        new = (inflow.unionByName(own).groupBy("user_id")
-               .agg(F.sum("inflow").alias("inflow"), F.max("has_out").alias("has_out"),
-                    F.max("prev").alias("prev"))
-               .select("user_id", "has_out",
-                       (restarting * share + F.lit(damping) * F.col("inflow")).alias("rank"), "prev")
-               .persist(StorageLevel.MEMORY_AND_DISK))
-        stats = new.agg(
+    stored = materialize(graph_nodes(edges).select("user_id", share.alias("rank")), f"{base}/rank_0")
+    for step in range(rounds_per_job, max_iter + 1, rounds_per_job):
+        # The stored ranks keep users without inflow in every round, and show the change.
+        own = stored.select("user_id", F.lit(0.0).alias("inflow"), F.col("rank").alias("prev"))
+        ranks = stored
+        for _ in range(rounds_per_job):
+            inflow = (links.join(ranks.select(F.col("user_id").alias("src"), "rank"), "src")
+                      .select(F.col("dst").alias("user_id"), (F.col("rank") * F.col("p")).alias("inflow"),
+                              F.lit(None).cast("double").alias("prev")))
+            ranks = (inflow.union(own).groupBy("user_id")
+                     .agg(F.sum("inflow").alias("inflow"), F.max("prev").alias("prev"))
+                     .select("user_id", (share + F.col("inflow")).alias("rank"), "prev"))
+        stored = materialize(ranks, f"{base}/rank_{step}")
+        stats = stored.agg(
             F.max(F.try_divide(F.abs(F.col("rank") - F.col("prev")), F.col("rank"))).alias("change"),
-            F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        done = stats["change"] is None or stats["change"] < tol
-        if cached is not None:
-            cached.unpersist()
-        cached = new
-        if done or step % store_every == 0:
-            stored = materialize(new.select("user_id", "has_out", "rank"), f"{base}/rank_{step}")
-            new.unpersist()
-            cached = None
-            ranks = stored
-        else:
-            ranks = new.select("user_id", "has_out", "rank")
-        dangling = stats["dangling"] or 0.0
-        if done:
-            break
-    else:
-        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
-    links.unpersist()
-    return ranks.select("user_id", "rank")
+            F.sum("rank").alias("total")).first()
+        if stats["change"] is None or stats["change"] < tol:
+            return stored.select("user_id", (F.col("rank") / F.lit(stats["total"])).alias("rank"))
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
 
 
 def _edge_checksum(e: DataFrame):

@@ -106,12 +106,12 @@ def _line_chunks(lines: DataFrame, rule: Rule, exclude, chunk_size: int, line_co
 
 def _chunk_words(chunks: DataFrame, rule: Rule, exclude, chunk_size: int) -> DataFrame:
     """Each chunk row with its left-hand words, the words that may follow them in
-    sorted order, and the line's token count. Words carry their in-line count tf."""
+    sorted order. Words carry their in-line count tf."""
     toks = chunks.select("chunk", "copies", tokenize("line", rule, exclude).alias("tokens"))
     rows = with_token_frequencies(toks, "tokens", "words")
     first = F.col("chunk") * chunk_size + 1
     return rows.select(
-        "copies", F.size("tokens").alias("line_tokens"),
+        "copies",
         F.slice("words", first, chunk_size).alias("left"),
         F.slice("words", first + 1, F.greatest(F.size("words") - first, F.lit(1))).alias("right"))
 
@@ -160,16 +160,15 @@ def cooccurrence_pairs(lines: DataFrame, rule: Rule = "nonword", stop: DataFrame
     return pairs
 
 
-def cooccurrence_marginals(lines: DataFrame, rule: Rule = "nonword", chunk_size: int = CHUNK_SIZE,
-                           line_col: str = "line") -> DataFrame:
+def cooccurrence_marginals(lines: DataFrame, rule: Rule = "nonword", line_col: str = "line") -> DataFrame:
     """Row sums of the co-occurrence matrix, ``word, total``, without forming pairs:
-    a word's total over a line is ``tf * (tokens in the line - tf)``."""
-    chunks = _line_chunks(lines, rule, None, chunk_size, line_col)
-    rows = _chunk_words(chunks, rule, None, chunk_size)
-    return (rows.select("copies", "line_tokens", _explode("left", "a")).filter(F.col("a").isNotNull())
+    a word's total over a line is ``tf * (tokens in the line - tf)``. Only words and
+    partial sums are shuffled, never lines."""
+    rows = with_token_frequencies(lines.select(tokenize(line_col, rule).alias("tokens")), "tokens", "words")
+    return (rows.select(F.size("tokens").alias("line_tokens"), _explode("words", "a"))
+            .filter(F.col("a").isNotNull())
             .groupBy(F.col("a.word").alias("word"))
-            .agg(F.sum(F.col("copies") * F.col("a.tf").cast("long")
-                       * (F.col("line_tokens") - F.col("a.tf"))).alias("total"))
+            .agg(F.sum(F.col("a.tf").cast("long") * (F.col("line_tokens") - F.col("a.tf"))).alias("total"))
             .filter(F.col("total") > 0))
 
 

@@ -80,6 +80,16 @@ def client_bytes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return store(ops.client_bytes(_flows(spark, data_dir)), output_dir(spark, out_dir, "client_bytes"))
 
 
+def domain_clients_from_logs(spark: SparkSession, paths, out_dir: str, fqdn: str = DOMAIN) -> DataFrame:
+    """Connections per client to one exact server name over space-separated flow log files."""
+    return store(ops.domain_clients(read_flows(spark, paths), fqdn), output_dir(spark, out_dir, "domain_clients"))
+
+
+def client_bytes_from_logs(spark: SparkSession, paths, out_dir: str) -> DataFrame:
+    """Payload bytes sent per client over space-separated flow log files."""
+    return store(ops.client_bytes(read_flows(spark, paths)), output_dir(spark, out_dir, "client_bytes"))
+
+
 def top_clients_by_bytes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 100 clients that sent the most payload bytes, stored as a report."""
     return store(ops.top_clients(_flows(spark, data_dir), 100), output_dir(spark, out_dir, "top_clients"))
@@ -96,7 +106,7 @@ def server_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_server_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct clients per server (HyperLogLog++, 1% relative error)."""
+    """Estimated distinct clients per server from a sketch."""
     return ops.approx_server_distinct_clients(_flows(spark, data_dir))
 
 

@@ -97,3 +97,10 @@ def test_connection_report_job(spark, scratch):
     assert result.count() == 5
     clients = sorted(r[0] for r in spark.read.text(f"{out}/client").collect())
     assert clients == ["c1\t2", "c2\t1", "c3\t1"]
+
+
+def test_client_jobs_over_log_files(spark, scratch):
+    small_flows(spark, scratch)
+    log = f"{scratch}/log.txt"
+    assert rows(jobs.domain_clients_from_logs(spark, log, f"{scratch}/google", "google.it")) == [("c1", 1), ("c2", 1)]
+    assert rows(jobs.client_bytes_from_logs(spark, log, f"{scratch}/bytes")) == [("c1", 150), ("c2", 150), ("c3", None)]

@@ -79,3 +79,8 @@ def test_no_filter_re_evaluates_the_tokenizer(tables, build):
     filters = [line for line in plan(build(tables)).split("\n") if re.search(r"\bFilter\b", line)]
     extra = [f for f in filters if "regexp_extract_all" in f and "array_distinct" not in f]
     assert extra == []
+
+
+def test_word_totals_shuffle_only_words(tables):
+    p = plan(text.cooccurrence_marginals(tables.corpus()))
+    assert p.count("Exchange") == 1 and "RoundRobinPartitioning" not in p

@@ -112,7 +112,7 @@ def test_pairs_match_brute_force_with_small_chunks(spark, lines):
     totals = Counter()
     for a, _, n in expected:
         totals[a] += n
-    assert rows(ops.cooccurrence_marginals(df, chunk_size=3)) == sorted(totals.items())
+    assert rows(ops.cooccurrence_marginals(df)) == sorted(totals.items())
 
 
 def test_long_line_is_split_into_chunks(spark):
