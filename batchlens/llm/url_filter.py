@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from batchlens.llm.documents import free_name, lower_ascii
 from batchlens.sources.tables import TableFolder
@@ -27,6 +28,8 @@ POLICY = [
 ]
 
 VERDICT_ITEM = "verdict="
+# Parts that pages with the same tokens are dealt over, as one host may have a third of all pages.
+SPREAD = 32
 
 
 def url_host(url: Column) -> Column:
@@ -114,9 +117,10 @@ def filter_urls(pages: DataFrame, policy: Sequence[tuple[str, str]] = POLICY, ur
     labelled addresses have (``allow`` among equals or without labels) and a null confidence.
     Input columns named like a result are replaced. Null addresses have an empty host and path.
     """
-    entry, tokens, sign = (free_name(pages, c) for c in ("_entry", "_tokens", "_sign"))
+    entry, tokens, sign, part = (free_name(pages, c) for c in ("_entry", "_tokens", "_sign", "_part"))
+    told_apart = [f.name for f in pages.schema if isinstance(f.dataType, (IntegerType, LongType, StringType))]
     address = free_name(pages, "_url")
-    pages = pages.withColumn(address, F.col(url))
+    pages = pages.withColumns({address: F.col(url), part: F.pmod(F.xxhash64(*told_apart), F.lit(SPREAD))})
     judged = (pages.drop("host", "path", "rule", "verdict", "confidence")
               .withColumns({"host": url_host(F.col(address)), "path": url_path(F.col(address))})
               .withColumn(entry, policy_entry(F.col("host"), F.col("path"), policy))
@@ -127,7 +131,7 @@ def filter_urls(pages: DataFrame, policy: Sequence[tuple[str, str]] = POLICY, ur
     votes = {r["verdict"]: r["n"] for r in labelled.groupBy("verdict").agg(F.count("*").alias("n")).collect()}
     usual = min(votes, key=lambda v: (-votes[v], v), default="allow")
     if not votes:
-        return judged.select(*[c for c in judged.columns if c not in (entry, tokens)],
+        return judged.select(*[c for c in judged.columns if c not in (entry, tokens, part)],
                              F.lit(None).cast("string").alias("rule"), F.lit(usual).alias("verdict"),
                              F.lit(None).cast("double").alias("confidence"))
     rules = mine_rules(labelled, min_support, min_confidence)
@@ -139,9 +143,10 @@ def filter_urls(pages: DataFrame, policy: Sequence[tuple[str, str]] = POLICY, ur
         F.col(entry).isNull(), F.array_sort(F.array_intersect(F.col(tokens), known_items))))
     token_sets = judged.select(F.col(sign).alias("tokens")).filter("size(tokens) > 0").distinct()
     found = match_rules(token_sets, rules).select(
-        F.col("tokens").alias(sign), F.struct("verdict", "confidence").alias(tokens))
-    return (judged.drop(tokens).join(found, sign, "left")
-            .select(*[c for c in judged.columns if c not in (entry, tokens, sign)],
+        F.col("tokens").alias(sign), F.struct("verdict", "confidence").alias(tokens),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias(part))
+    return (judged.drop(tokens).join(found, [sign, part], "left")
+            .select(*[c for c in judged.columns if c not in (entry, tokens, sign, part)],
                     F.col(f"{entry}.rule").alias("rule"),
                     F.coalesce(F.col(f"{entry}.verdict"), F.col(f"{tokens}.verdict"), F.lit(usual)).alias("verdict"),
                     F.when(F.col(entry).isNotNull(), 1.0).otherwise(F.col(f"{tokens}.confidence"))
