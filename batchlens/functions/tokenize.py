@@ -16,7 +16,7 @@ Spark's ``split`` keeps trailing empty strings, so the rules are written with
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,20 +72,10 @@ TOKENIZERS: dict[str, Callable[[Column | str], Column]] = {
 }
 
 
-def tokenize(line: Column | str, rule: str | Callable[[Column | str], Column] = "nonword",
-             exclude: Iterable[str] | None = None) -> Column:
-    """Token array of a line under a named rule (or a custom tokenizer).
-
-    ``exclude`` drops tokens equal to any of the given strings. It is meant for a
-    small, size-checked word list: the values become a hash-set literal in the plan.
-    """
+def tokenize(line: Column | str, rule: str | Callable[[Column | str], Column] = "nonword") -> Column:
+    """Token array of a line under a named rule (or a custom tokenizer)."""
     fn = TOKENIZERS[rule] if isinstance(rule, str) else rule
-    tokens = fn(line)
-    if exclude is not None:
-        words = sorted(set(exclude))
-        if words:
-            tokens = F.filter(tokens, lambda t: ~t.isin(words))
-    return tokens
+    return fn(line)
 
 
 def with_token_frequencies(df: DataFrame, tokens: Column | str, out_col: str = "words") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from batchlens.operators.relational import estimated_distinct, BROADCAST_MAX_ROWS, top_k
 from batchlens.session import work_dir
-from batchlens.sources.tables import materialize
+from batchlens.sources.tables import Rounds, materialize
 
 DAMPING = 0.85
 
@@ -106,17 +106,16 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-4,
     them. Each job's ranks are written to the checkpoint folder, so a lost executor
     recomputes at most that many rounds.
     """
-    spark = edges.sparkSession
-    base = work_dir(spark, "pagerank")
+    rounds = Rounds(edges.sparkSession, "ranks")
     links = valid_edges(edges).groupBy(F.col("fr").alias("src"), F.col("id").alias("dst")) \
         .agg(F.count(F.lit(1)).alias("w"))
     out_w = links.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = materialize(links.join(out_w, "src").select(
-        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p")), f"{base}/links")
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p")), purpose="links")
     share = (F.lit(1.0) if restart is None
              else F.when(F.col("user_id") == F.lit(restart), F.lit(1.0)).otherwise(F.lit(0.0)))
-    stored = materialize(graph_nodes(edges).select("user_id", share.alias("rank")), f"{base}/rank_0")
-    for step in range(rounds_per_job, max_iter + 1, rounds_per_job):
+    stored = rounds.store(graph_nodes(edges).select("user_id", share.alias("rank")))
+    for _ in range(rounds_per_job, max_iter + 1, rounds_per_job):
         # The stored ranks keep users without inflow in every round, and show the change.
         own = stored.select("user_id", F.lit(0.0).alias("inflow"), F.col("rank").alias("prev"))
         ranks = stored
@@ -127,7 +126,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-4,
             ranks = (inflow.union(own).groupBy("user_id")
                      .agg(F.sum("inflow").alias("inflow"), F.max("prev").alias("prev"))
                      .select("user_id", (share + F.col("inflow")).alias("rank"), "prev"))
-        stored = materialize(ranks, f"{base}/rank_{step}")
+        stored = rounds.store(ranks)
         stats = stored.agg(
             F.max(F.try_divide(F.abs(F.col("rank") - F.col("prev")), F.col("rank"))).alias("change"),
             F.sum("rank").alias("total")).first()
@@ -151,13 +150,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hub with millions of followers is aggregated with partial minimums and never
     gathered into one task. Columns: ``user_id, component``.
     """
-    spark = edges.sparkSession
-    base = work_dir(spark, "components")
+    rounds = Rounds(edges.sparkSession, "components")
     e = valid_edges(edges).filter(F.col("id") != F.col("fr"))
-    cur = materialize(e.select(F.greatest("id", "fr").alias("u"), F.least("id", "fr").alias("v"))
-                      .distinct(), f"{base}/edges_0")
+    cur = rounds.store(e.select(F.greatest("id", "fr").alias("u"), F.least("id", "fr").alias("v")).distinct())
     prev = _edge_checksum(cur)
-    for step in count(1):
+    while True:
         # Large star: link every larger neighbour of u to the minimum of u's
         # closed neighbourhood.
         both = cur.select("u", "v").union(cur.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -170,7 +167,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .union(smins.select(F.col("u").alias("a"), F.col("m").alias("b")))
                  .filter(F.col("a") != F.col("b"))
                  .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-        cur = materialize(small, f"{base}/edges_{step}")
+        cur = rounds.store(small)
         now = _edge_checksum(cur)
         if now == prev:
             break

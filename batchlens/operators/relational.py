@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 # Largest side input, in rows, that a job broadcasts to every task after counting it.
 BROADCAST_MAX_ROWS = 1_000_000
-# Largest value list embedded in a plan as a literal hash set (shipped with every task).
-EMBED_MAX_VALUES = 100_000
 
 
 def order_desc_then_keys(measure: str | Sequence[str], keys: Sequence[str]) -> list[Column]:
@@ -61,12 +59,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     its measured size is small).
     """
     return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def bounded_values(df: DataFrame, column: str, max_rows: int = EMBED_MAX_VALUES) -> list | None:
-    """Distinct values of one column as a Python list when there are at most
-    ``max_rows`` of them, else ``None``. Used to embed a small side input in a plan."""
-    distinct = df.select(column).distinct()
-    if distinct.count() > max_rows:
-        return None
-    return [row[0] for row in distinct.collect()]

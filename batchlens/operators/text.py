@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.tokenize import tokenize, with_token_frequencies
-from batchlens.operators.relational import estimated_distinct, EMBED_MAX_VALUES, bounded_values, broadcast_if_small, top_k_per_group
+from batchlens.operators.relational import broadcast_if_small, estimated_distinct, top_k_per_group
 from batchlens.sources.text import word_list
 
 Rule = str | Callable[[Column | str], Column]
@@ -92,22 +92,22 @@ def expansion_partitions(spark) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
-def _line_chunks(lines: DataFrame, rule: Rule, exclude, chunk_size: int, line_col: str) -> DataFrame:
+def _line_chunks(lines: DataFrame, rule: Rule, chunk_size: int) -> DataFrame:
     """Distinct (line, chunk) rows with the number of copies of the line."""
-    distinct = F.size(F.array_distinct(tokenize(line_col, rule, exclude)))
+    distinct = F.size(F.array_distinct(tokenize("line", rule)))
     chunks = F.sequence(F.lit(0), F.ceil(F.col("_d") / F.lit(chunk_size)).cast("int") - 1)
-    return (lines.select(F.col(line_col).alias("line"), distinct.alias("_d"))
+    return (lines.select("line", "copies", distinct.alias("_d"))
             .filter(F.col("_d") > 1)
-            .select("line", _explode(chunks.cast("array<int>"), "chunk"))
+            .select("line", "copies", _explode(chunks.cast("array<int>"), "chunk"))
             .filter(F.col("chunk").isNotNull())
-            .groupBy("line", "chunk").agg(F.count(F.lit(1)).alias("copies"))
+            .groupBy("line", "chunk").agg(F.sum("copies").alias("copies"))
             .repartition(expansion_partitions(lines.sparkSession)))
 
 
-def _chunk_words(chunks: DataFrame, rule: Rule, exclude, chunk_size: int) -> DataFrame:
+def _chunk_words(chunks: DataFrame, rule: Rule, chunk_size: int) -> DataFrame:
     """Each chunk row with its left-hand words, the words that may follow them in
     sorted order. Words carry their in-line count tf."""
-    toks = chunks.select("chunk", "copies", tokenize("line", rule, exclude).alias("tokens"))
+    toks = chunks.select("chunk", "copies", tokenize("line", rule).alias("tokens"))
     rows = with_token_frequencies(toks, "tokens", "words")
     first = F.col("chunk") * chunk_size + 1
     return rows.select(
@@ -123,12 +123,18 @@ def _explode(col: Column | str, alias: str) -> Column:
     return F.explode_outer(col).alias(alias)
 
 
-def _split_stop_words(stop: DataFrame | None):
-    """A small stop set is embedded in the tokenizer; a large one is joined later."""
-    if stop is None:
-        return None, None
-    values = bounded_values(stop, "word", EMBED_MAX_VALUES)
-    return (values, None) if values is not None else (None, stop)
+def _without_words(lines: DataFrame, words: DataFrame, rule: Rule, line_col: str) -> DataFrame:
+    """Distinct lines as sorted arrays of the tokens that are not in ``words``, with their ``copies``.
+
+    The tokens are anti-joined one by one and put together again by line, which works alike for word
+    sets of any size and leaves no pair of a removed word to be formed.
+    """
+    copies = lines.groupBy(F.col(line_col).alias("line")).agg(F.count(F.lit(1)).alias("copies"))
+    found = (copies.select(F.sha2("line", 256).alias("key"), "copies", _explode(tokenize("line", rule), "word"))
+             .filter(F.col("word").isNotNull()))
+    return (found.join(broadcast_if_small(words.select("word")), "word", "left_anti")
+            .groupBy("key", "copies").agg(F.array_sort(F.collect_list("word")).alias("line"))
+            .select("line", "copies"))
 
 
 def cooccurrence_pairs(lines: DataFrame, rule: Rule = "nonword", stop: DataFrame | None = None,
@@ -139,9 +145,11 @@ def cooccurrence_pairs(lines: DataFrame, rule: Rule = "nonword", stop: DataFrame
     with an empty diagonal. With ``stop`` (a ``word`` set), stop words are removed
     from every line before pairing.
     """
-    exclude, stop_join = _split_stop_words(stop)
-    chunks = _line_chunks(lines, rule, exclude, chunk_size, line_col)
-    rows = _chunk_words(chunks, rule, exclude, chunk_size)
+    if stop is None:
+        lines = lines.select(F.col(line_col).alias("line"), F.lit(1).alias("copies"))
+    else:
+        lines, rule = _without_words(lines, stop, rule, line_col), F.col
+    rows = _chunk_words(_line_chunks(lines, rule, chunk_size), rule, chunk_size)
     left = rows.select("copies", "right", _explode("left", "a")).filter(F.col("a").isNotNull())
     # Each unordered pair is formed once, from its smaller word, and summed; the
     # symmetric matrix is then mirrored, which halves the rows that are shuffled.
@@ -149,15 +157,9 @@ def cooccurrence_pairs(lines: DataFrame, rule: Rule = "nonword", stop: DataFrame
              .filter(F.col("b").isNotNull() & (F.col("b.word") > F.col("a.word")))
              .groupBy(F.col("a.word").alias("x"), F.col("b.word").alias("y"))
              .agg(F.sum(F.col("copies") * F.col("a.tf").cast("long") * F.col("b.tf")).alias("n")))
-    pairs = upper.select(F.inline(F.array(
+    return upper.select(F.inline(F.array(
         F.struct(F.col("x").alias("word"), F.col("y").alias("neighbor"), "n"),
         F.struct(F.col("y").alias("word"), F.col("x").alias("neighbor"), "n"))))
-    if stop_join is not None:
-        banned = stop_join.select("word")
-        pairs = (pairs.join(banned, "word", "left_anti")
-                 .join(banned.withColumnRenamed("word", "neighbor"), "neighbor", "left_anti")
-                 .select("word", "neighbor", "n"))
-    return pairs
 
 
 def cooccurrence_marginals(lines: DataFrame, rule: Rule = "nonword", line_col: str = "line") -> DataFrame:

@@ -33,8 +33,8 @@ def _stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts_report(counts: DataFrame, out_dir: str, reducers: int | None) -> DataFrame:
-    """Store word counts and write ``word<TAB>n`` text, in ``reducers`` files when
-    given (each word in one file)."""
+    """Store a result by word and write it as tab-separated text, in ``reducers`` files
+    when given (each word in one file)."""
     def writer(df, path):
         write_tsv(df, path, num_files=reducers, key=["word"])
     return store(counts, out_dir, writer=writer)
@@ -101,10 +101,12 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tokenize_lines(_corpus(spark, data_dir))
 
 
-def cooccurrence_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cooccurrence_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       reducers: int | None = REDUCERS) -> DataFrame:
     """Pair counts of different words on one line, stored as
     ``word<TAB>neighbor<TAB>n`` text."""
-    return store(ops.cooccurrence_pairs(_corpus(spark, data_dir)), output_dir(spark, out_dir, "pairs"))
+    return _counts_report(ops.cooccurrence_pairs(_corpus(spark, data_dir)),
+                          output_dir(spark, out_dir, "pairs"), reducers)
 
 
 def cooccurrence_excluding_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +114,13 @@ def cooccurrence_excluding_stopwords(spark: SparkSession, data_dir: str) -> Data
     return ops.cooccurrence_pairs(_corpus(spark, data_dir), stop=_stop(spark, data_dir))
 
 
-def cooccurrence_stripes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cooccurrence_stripes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         reducers: int | None = REDUCERS) -> DataFrame:
     """One neighbour-count map per word, stored as ``word<TAB>{neighbor=n, ...}``."""
     base = output_dir(spark, out_dir, "stripes")
     stripes = materialize(ops.cooccurrence_stripes(_corpus(spark, data_dir)), f"{base}/_result")
-    write_lines(ops.stripe_lines(stripes), f"{base}/report")
+    placed = stripes.repartition(reducers, "word") if reducers else stripes
+    write_lines(ops.stripe_lines(placed), f"{base}/report")
     return stripes
 
 
@@ -129,9 +133,11 @@ def write_stripes_tsv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines
 
 
-def relative_frequencies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def relative_frequencies(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         reducers: int | None = REDUCERS) -> DataFrame:
     """Share of each word's co-occurrences per neighbour, stored as text."""
-    return store(ops.relative_frequencies(_corpus(spark, data_dir)), output_dir(spark, out_dir, "relfreq"))
+    return _counts_report(ops.relative_frequencies(_corpus(spark, data_dir)),
+                          output_dir(spark, out_dir, "relfreq"), reducers)
 
 
 def stripe_relative_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

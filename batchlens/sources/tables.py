@@ -39,6 +39,24 @@ class TableFolder:
         return self.table("follow_edges")
 
 
+class Rounds:
+    """Tables of an iteration. Storing a round's table deletes the one it replaces, so an
+    iteration takes the space of two rounds however long it runs."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._base = work_dir(spark, purpose)
+        self._stored = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        table = materialize(df, f"{self._base}/{self._stored}")
+        if self._stored:
+            old = spark._jvm.org.apache.hadoop.fs.Path(f"{self._base}/{self._stored - 1}")
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        self._stored += 1
+        return table
+
+
 def materialize(df: DataFrame, path: str | None = None, purpose: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet to a shared folder and return the table read back.
 

@@ -3,12 +3,14 @@ brute-force versions in plain Python."""
 
 import random
 from collections import defaultdict, deque
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from batchlens.operators import graph as ops
 from batchlens.plans import graph as jobs
+from batchlens.session import checkpoint_root
 from batchlens.sources.delimited import read_edges
 from tests.conftest import rows
 
@@ -159,3 +161,11 @@ def test_approx_distinct_followers(spark, data_root):
     joined = ops.approx_distinct_followers(edges).join(exact, "id")
     assert joined.count() == exact.count()
     assert joined.filter(F.abs(F.col("distinct_followers") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+
+
+def test_replaced_rounds_are_deleted(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:"), "batchlens", "components")
+    before = set(root.glob("*/*"))
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "id bigint, fr bigint")
+    assert {c for _, c in rows(ops.connected_components(chain))} == {0}
+    assert len(set(root.glob("*/*")) - before) == 1

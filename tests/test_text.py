@@ -2,12 +2,14 @@
 checked against a brute-force count over positions."""
 
 from collections import Counter
+from pathlib import Path
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from batchlens.operators import text as ops
+from batchlens.plans import text as jobs
 from tests.conftest import rows
 
 LINES = ["a b a c", "a b.", "d d"]
@@ -169,13 +171,11 @@ def test_tokenize_lines_positions(spark):
     assert rows(ops.tokenize_lines(df)) == [(0, 0, ""), (0, 1, "a"), (0, 2, "b"), (1, 0, "")]
 
 
-def test_large_stop_list_takes_join_path(spark, monkeypatch, data_root):
-    df = spark.read.parquet(f"{data_root}/sf0.001/corpus_lines.parquet")
-    stop = ops.stop_words(spark.read.parquet(f"{data_root}/sf0.001/stop_list.parquet"))
-    embedded = rows(ops.cooccurrence_pairs(df, stop=stop))
-    monkeypatch.setattr(ops, "EMBED_MAX_VALUES", 0)
-    joined = rows(ops.cooccurrence_pairs(df, stop=stop))
-    assert joined == embedded and len(joined) > 0
+def test_pairs_without_stop_words(spark):
+    df = lines_df(spark, ["a the b a", "a the b a", "the the", "b c", "the c", None, ""])
+    stop = spark.createDataFrame([("the",), ("missing",)], "word string")
+    assert rows(ops.cooccurrence_pairs(df, stop=stop)) == [("a", "b", 4), ("b", "a", 4), ("b", "c", 1), ("c", "b", 1)]
+    assert rows(ops.cooccurrence_pairs(df, stop=stop.limit(0))) == rows(ops.cooccurrence_pairs(df))
 
 
 def test_results_do_not_depend_on_partition_count(spark, data_root):
@@ -220,3 +220,11 @@ def test_word_count_job_over_files(spark, scratch):
     assert lines == ["\t1", "a\t2", "b\t2", "c\t1"]
     with pytest.raises(AnalysisException):
         word_count_from_files(spark, f"{scratch}/a.txt", "nonword", out)
+
+
+def test_pair_reports_have_as_many_files_as_asked(spark, data_root, scratch):
+    for job in (jobs.cooccurrence_pairs, jobs.cooccurrence_stripes, jobs.relative_frequencies):
+        out = f"{scratch}/{job.__name__}"
+        stored = job(spark, f"{data_root}/sf0.001", out, reducers=3)
+        assert len(list(Path(out, "report").glob("part-*"))) == 3
+        assert spark.read.text(f"{out}/report").count() == stored.count()
