@@ -136,8 +136,8 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, size: int, order) -> tupl
 
 
 def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Pairs of sets with a Jaccard similarity of 3/4 or more, enough of them to connect all that
-    are connected by such pairs."""
+    """The classes that pairs of sets with a Jaccard similarity of 3/4 or more connect: each set
+    but the first of its class, paired with that first one."""
     size = np.array([len(s) for s in sets])
     first = np.append(0, np.cumsum(size))
     values, ids, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -154,7 +154,7 @@ def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     flat = np.concatenate(prefixes)
     order = np.argsort(flat, kind="stable")
     posting, start = owner[order], np.searchsorted(flat[order], np.arange(len(values) + 1))
-    label, links, mark = np.arange(len(sets)), [], np.zeros(len(values), bool)
+    label, mark = np.arange(len(sets)), np.zeros(len(values), bool)
     for x, prefix in enumerate(prefixes):
         lists = [posting[start[p]:start[p + 1]] for p in prefix[shared[prefix]].tolist()]
         if not lists:
@@ -168,14 +168,14 @@ def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             if label[y] != label[x]:
                 common = np.count_nonzero(mark[ids[first[y]:first[y + 1]]])
                 if 7 * common >= 3 * (size[x] + size[y]):
-                    links.append((x, y))
                     label[label == label[y]] = label[x]
         mark[ids[first[x]:first[x + 1]]] = False
-    return links
+    _, lead, own = np.unique(label, return_index=True, return_inverse=True)
+    return [(x, y) for x, y in enumerate(lead[own].tolist()) if x != y]
 
 
 def _compare(docs: DataFrame, candidates: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """Links ``id, fr`` between the digests of ``candidates`` (``doc, digest, n_shingles, cluster``)."""
+    """Pairs ``id, fr`` that connect linked digests of ``candidates`` (``doc, digest, n_shingles, cluster``)."""
     weight = candidates.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("sets"))
     weight = materialize(weight.filter("sets > 1"), purpose="clusters")
     homes = 1 + (weight.agg(F.sum("weight")).first()[0] or 0) // TILE

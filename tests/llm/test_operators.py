@@ -37,6 +37,24 @@ def docs(spark):
     return spark.createDataFrame([(i, t, 0) for i, t in TEXTS], "doc_id long, text string, score int")
 
 
+def test_linked_sets_name_the_classes_of_all_pairs():
+    rng = np.random.default_rng(5)
+    bases = [rng.choice(10_000, 40, replace=False) for _ in range(6)]
+    sets = []
+    for i in range(120):
+        own = bases[i % 6].copy()
+        own[rng.choice(40, rng.integers(0, 12), replace=False)] = rng.integers(10_000, 20_000)
+        sets.append(np.unique(own).astype(np.uint64))
+    root = list(range(len(sets)))
+    for x in range(len(sets)):
+        for y in range(x):
+            common = len(np.intersect1d(sets[x], sets[y]))
+            if 4 * common >= 3 * (len(sets[x]) + len(sets[y]) - common):
+                low, high = sorted((root[x], root[y]))
+                root = [low if r == high else r for r in root]
+    assert similar.linked_sets(sets) == [(x, r) for x, r in enumerate(root) if x != r]
+
+
 def test_similar_classes(docs):
     sets = []
     for i, t in TEXTS:
