@@ -2,8 +2,8 @@
 
 Texts are cut into units, lines and the sentences in them. A unit is known by a hash of its
 words in lower case, so spacing and punctuation do not matter. All units of one hash are grouped
-over the whole corpus; the earliest is kept and the rest are removed, unless they are too short
-to mean anything. What is removed is kept as spans of the original text.
+over the whole corpus; the earliest is kept and all others are removed, however short they are.
+What is removed is kept as spans of the original text.
 """
 
 from __future__ import annotations
@@ -19,10 +19,6 @@ from batchlens.llm.documents import document_key, free_name
 from batchlens.llm.words import ALPHANUMERIC, mix, slices, split_words, text_bytes
 from batchlens.sources.tables import TableFolder, materialize
 
-# A repeated run of units goes when its units of MIN_UNIT words or more hold MIN_RUN words.
-MIN_UNIT = 5
-MIN_RUN = 8
-
 UNITS = "unit int, first_char int, last_char int, n_words int, digest long"
 
 
@@ -30,7 +26,7 @@ def cut_units(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Units of a run of texts: text number, unit number, character span, words and digest.
 
     A unit ends after a line feed, and after blanks that follow ``.``, ``!`` or ``?``. Units without
-    a word are left out, but keep their number.
+    a word are left out and not numbered, so blank lines do not part a passage.
     """
     data, bounds = text_bytes(texts)
     found = split_words(texts, ALPHANUMERIC)
@@ -50,8 +46,8 @@ def cut_units(texts: pa.Array) -> tuple[np.ndarray, ...]:
     doc = found.text[head]
     stop = np.append(begins, len(data))[unit + 1]
     base = chars[bounds[doc]]
-    first_unit = np.searchsorted(begins, bounds[doc])
-    return doc, unit - first_unit, chars[begins[unit]] - base, chars[stop] - base, size, digest.view(np.int64)
+    number = np.arange(len(doc)) - np.searchsorted(doc, doc)
+    return doc, number, chars[begins[unit]] - base, chars[stop] - base, size, digest.view(np.int64)
 
 
 def text_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -70,8 +66,7 @@ def text_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     return keyed.mapInArrow(cut, f"doc {keyed.schema['doc'].dataType.simpleString()}, {UNITS}")
 
 
-def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_unit: int = MIN_UNIT,
-                   min_run: int = MIN_RUN) -> DataFrame:
+def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc, first_char, last_char, n_words`` of every passage that an earlier place already has.
 
     Places are ranked by document id, then by position. ``last_char`` is exclusive.
@@ -84,18 +79,17 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .filter("n > 1").select("digest", "kept"))
     again = units.join(first, "digest").filter(place != F.col("kept"))
     line = Window.partitionBy("doc").orderBy("unit")
-    weight = F.when(F.col("n_words") >= min_unit, F.col("n_words")).otherwise(0)
-    return (again.withColumn("weight", weight)
-            .withColumn("run", F.col("unit") - F.row_number().over(line))
+    # A document listed twice has each unit twice, and one of the two is enough.
+    listed = F.coalesce(F.lag("unit").over(line) == F.col("unit"), F.lit(False))
+    return (again.withColumns({"run": F.col("unit") - F.dense_rank().over(line), "listed": listed})
+            .filter("not listed")
             .groupBy("doc", "run")
             .agg(F.min("first_char").alias("first_char"), F.max("last_char").alias("last_char"),
-                 F.sum("n_words").alias("n_words"), F.sum("weight").alias("weight"))
-            .filter(F.col("weight") >= min_run)
+                 F.sum("n_words").alias("n_words"))
             .select("doc", "first_char", "last_char", "n_words"))
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_unit: int = MIN_UNIT,
-                   min_run: int = MIN_RUN) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents without the passages that an earlier document, or place, already has.
 
     All columns stay; ``text`` is what is left, and ``removed`` lists the spans taken out as
@@ -106,7 +100,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     docs = docs.drop("removed")
     doc = free_name(docs, "_doc")
-    spans = (repeated_spans(docs, doc_id, text, min_unit, min_run)
+    spans = (repeated_spans(docs, doc_id, text)
              .groupBy(F.col("doc").alias(doc))
              .agg(F.array_sort(F.collect_list(F.struct("first_char", "last_char", "n_words"))).alias("removed")))
     joined = docs.withColumn(doc, document_key(doc_id, text)).join(spans, doc, "left").drop(doc)

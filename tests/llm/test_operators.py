@@ -101,6 +101,15 @@ def test_repeated_passage_stays_in_the_first_document(docs):
     assert left[5].text is None and left[6].text == "" and left[1].text == BASE and left[2].text == ""
 
 
+def test_short_repeats_go_and_blank_lines_do_not_part_them(spark):
+    lines = [prose(s, 3) for s in (11, 12, 13)]
+    rows = [(1, "\n\n".join(lines)), (2, "Own start here.\n" + "\n\n".join(lines) + "\nown end"),
+            (3, "Fresh words. " + lines[1]), (3, "Fresh words. " + lines[1])]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.text, [s.n_words for s in r.removed]) for r in got) == [
+        (1, rows[0][1], []), (2, "Own start here.\nown end", [9]), (3, "Fresh words. ", [3]), (3, "Fresh words. ", [3])]
+
+
 def test_benchmark_passages(spark, docs):
     items = [(1, PASSAGE[:200]), (2, "one two"), (3, None), (4, "never seen here")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
