@@ -1,13 +1,12 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over the words that tell toxic examples from clean ones.
-The nearest examples by cosine vote, the closer the more. How often a vote of a certain height
-is right is measured on the examples themselves, each judged by the others, and this turns
-votes into probabilities.
-
-The examples lie in an inverted index. Each word's postings are cut into blocks of examples,
-with the largest weight of each block. These bound what any example of a block can reach, so a
-search reads only the blocks that can still hold one of the nearest, and stays exact.
+Examples and texts are TF-IDF vectors over all their words; those found more often in toxic
+examples than chance would put them weigh more, the surer the more. The nearest examples by cosine
+vote, the closer the more. How often a vote of a certain height is right is measured on the examples
+themselves, each judged by the others, and this turns votes into probabilities.
+
+Every text is compared with every example it shares a word with. Words that many examples have lie
+in a dense table, so that one matrix product serves many texts; the others have postings.
 """
 
 from __future__ import annotations
@@ -21,51 +20,57 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.documents import free_name, id_bucket
 from batchlens.llm.words import ALPHANUMERIC, slices, split_words
-from batchlens.sources.tables import TableFolder, materialize
+from batchlens.sources.tables import TableFolder
 
 # Labelled texts that are learned from: a sample by a hash of the id where there are more.
 MAX_EXAMPLES = 24_000
-# Words that are kept: those most surely found more often in toxic examples.
-MAX_TERMS = 8192
-MIN_TOXIC = 4
-MIN_DEVIATION = 6.0
 NEIGHBOURS = 15
-BLOCK = 64
+# A word in this share of the examples or more is common, and lies in the dense table.
+COMMON = 0.1
+# Standard deviations that toxic examples with a word may lie above chance before it weighs more.
+SURE = 2.0
+# Texts compared at once.
+ROWS = 64
 
 
 class ExampleIndex:
-    """A block-max inverted index over unit vectors."""
+    """Unit vectors of the examples, by word."""
 
     def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, examples: int, terms: int):
-        self.blocks = -(-examples // BLOCK) if examples else 0
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        part = term[order] * self.blocks + self.example // BLOCK
-        self.first = np.searchsorted(part, np.arange(terms * self.blocks + 1))
-        self.peak = np.zeros(terms * self.blocks)
-        np.maximum.at(self.peak, part, self.weight)
-        self.peak = self.peak.reshape(terms, self.blocks)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1):
-        """The ``k`` examples with the largest products, largest first and then by number;
-        examples that share no term are never among them. ``without`` is left out."""
-        bound = weights @ self.peak[terms]
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        ids, values, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
-        while at < len(order):
-            if len(ids) >= k and bound[order[at]] < values[k - 1]:
-                break
-            part = terms[:, None] * self.blocks + order[at:at + step]
-            lo, size = self.first[part].ravel(), (self.first[part + 1] - self.first[part]).ravel()
-            posting = np.repeat(lo - np.cumsum(size) + size, size) + np.arange(size.sum())
-            found, place = np.unique(self.example[posting], return_inverse=True)
-            value = np.bincount(place, self.weight[posting] * np.repeat(np.repeat(weights, part.shape[1]), size))
-            keep = found != without
-            ids, values = np.append(ids, found[keep]), np.append(values, value[keep])
-            best = np.lexsort((ids, -values))[:k]
-            ids, values, at, step = ids[best], values[best], at + step, step * 4
-        return ids, np.minimum(values, 1.0)
+        self.examples = examples
+        common = np.bincount(term, minlength=terms) >= max(COMMON * examples, 1)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.dense = np.zeros((np.count_nonzero(common), examples), np.float32)
+        often = np.flatnonzero(common[term])
+        self.dense[self.row[term[often]], example[often]] = weight[often]
+        rest = np.flatnonzero(~common[term])
+        rest = rest[np.argsort(term[rest], kind="stable")]
+        self.example, self.weight = example[rest], weight[rest]
+        self.first = np.append(0, np.cumsum(np.bincount(term[rest], minlength=terms)))
+
+    def cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+        """The products of some texts with all examples, one row for each text."""
+        row = self.row[term]
+        often = row >= 0
+        own = np.zeros((texts, len(self.dense)), np.float32)
+        own[text[often], row[often]] = weight[often]
+        out = own @ self.dense
+        text, term, weight = text[~often], term[~often], weight[~often]
+        low, size = self.first[term], self.first[term + 1] - self.first[term]
+        bounds = np.searchsorted(text, np.arange(texts + 1))
+        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            n = size[a:b]
+            posting = np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            out[i] += np.bincount(self.example[posting], self.weight[posting] * np.repeat(weight[a:b], n), self.examples)
+        # Sums in another order differ in their last digits.
+        return np.minimum(out.round(5), 1)
+
+
+def nearest(cosine: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` examples with the largest cosines above 0, largest first and then by number."""
+    least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0
+    near = np.flatnonzero((cosine >= least) & (cosine > 0))
+    return near[np.lexsort((near, -cosine[near]))[:k]]
 
 
 def calibrate(vote: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,48 +88,72 @@ def calibrate(vote: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return steps[:, 0], (steps[:, 2] + steps[:, 2] / np.maximum(steps[:, 1], 1)) / (steps[:, 1] + 1)
 
 
+def telling(hits: np.ndarray, n: np.ndarray, rate: float) -> np.ndarray:
+    """What the weights of words are multiplied by, given in how many of their ``n`` examples are toxic.
+
+    It is 1 up to SURE standard deviations above chance and grows with the square of what goes beyond.
+    """
+    rate = min(max(rate, 1e-9), 1 - 1e-9)
+    deviation = (hits - n * rate) / np.sqrt(n * rate * (1 - rate))
+    return 1 + np.maximum(deviation - SURE, 0) ** 2
+
+
 class Model:
-    """The examples, the words that matter and the calibration; its size is bounded by
-    ``MAX_EXAMPLES`` and ``MAX_TERMS``."""
-
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, examples: pa.Table, k: int):
-        order = np.argsort(terms)
-        self.terms, self.idf, self.k = terms[order], idf[order], k
-        # Similar examples side by side make for tight bounds.
-        lead = [min(x, default=-1) for x in examples["terms"].to_pylist()]
-        examples = examples.take(pa.array(np.lexsort((lead, examples["toxic"].to_numpy()))))
-        self.ids, self.digest = examples["id"].combine_chunks(), examples["digest"].to_numpy()
-        self.by_digest = np.argsort(self.digest)
-        self.toxic = examples["toxic"].to_numpy().astype(float)
-        lists = examples["terms"].combine_chunks()
-        size = np.diff(lists.offsets.to_numpy())
-        example, term = np.repeat(np.arange(len(size)), size), lists.flatten().to_numpy()
-        weight = self.weigh(example, term, examples["counts"].combine_chunks().flatten().to_numpy(), len(size))
-        self.index = ExampleIndex(example, term, weight, len(size), len(self.terms))
-        first = np.append(0, np.cumsum(size))
-        vote = np.array([self.vote(term[a:b], weight[a:b], n)[0] for n, (a, b) in
-                         enumerate(zip(first[:-1], first[1:], strict=True))])
+    """The examples with all their words, and the calibration; ``MAX_EXAMPLES`` bounds its size."""
+
+    def __init__(self, examples: pa.Table, k: int):
+        self.k, self.ids = k, examples["id"].combine_chunks()
+        # Examples are sorted by digest.
+        self.digest, self.toxic = examples["digest"].to_numpy(), examples["toxic"].to_numpy().astype(float)
+        lists, counts = examples["terms"].combine_chunks(), examples["counts"].combine_chunks().flatten().to_numpy()
+        n, first, value = len(lists), lists.offsets.to_numpy(), lists.flatten().to_numpy()
+        self.terms = np.unique(value)
+        # There are millions of entries, so they are kept small and worked on in parts.
+        parts = [(int(first[i]), int(first[min(i + 1000, n)])) for i in range(0, n, 1000)]
+        example = np.repeat(np.arange(n, dtype=np.int32), np.diff(first))
+        term = np.empty(len(value), np.int32)
+        found, hits = np.zeros(len(self.terms), np.int64), np.zeros(len(self.terms), np.int64)
+        for a, b in parts:
+            term[a:b] = np.searchsorted(self.terms, value[a:b])
+            np.add.at(found, term[a:b], 1)
+            np.add.at(hits, term[a:b], self.toxic[example[a:b]].astype(np.int64))
+        # The last weight is that of all words no example has.
+        self.idf = 1 + np.log((1 + n) / (1 + np.append(found, 0)))
+        self.idf[:-1] *= telling(hits, found, self.toxic.mean() if n else 0)
+        weight = np.empty(len(value), np.float32)
+        for a, b in parts:
+            weight[a:b] = self.weigh(example[a:b], term[a:b], counts[a:b], n)
+        del lists, counts, value, examples
+        self.index = ExampleIndex(example, term, weight, n, len(self.terms))
+        vote = np.array([v for v, _, _ in self.votes(example, term, weight, np.arange(n))])
         self.levels, self.chance = calibrate(vote, self.toxic)
 
-    def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which words matter, and their numbers."""
-        if not len(self.terms):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        number = np.minimum(np.searchsorted(self.terms, value), len(self.terms) - 1)
-        at = np.flatnonzero(self.terms[number] == value)
-        return at, number[at]
+    def number(self, value: np.ndarray) -> np.ndarray:
+        """The numbers of words; those no example has share the last."""
+        at = np.searchsorted(self.terms, value)
+        known = at < len(self.terms)
+        known[known] = self.terms[at[known]] == value[known]
+        return np.where(known, at, len(self.terms))
 
     def weigh(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, texts: int) -> np.ndarray:
         weight = (1 + np.log(count)) * self.idf[term]
         return weight / np.sqrt(np.bincount(text, weight * weight, texts))[text]
 
-    def vote(self, terms: np.ndarray, weights: np.ndarray, without: int = -1):
-        """The share of toxic votes, and the examples that voted with their cosines."""
-        if not len(terms):
-            return -1.0, np.zeros(0, np.int64), np.zeros(0)
-        near, cosine = self.index.nearest(terms, weights, self.k, without)
-        say = 1 / (1.05 - cosine)
-        return float((say * self.toxic[near]).sum() / say.sum()) if len(near) else -1.0, near, cosine
+    def votes(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, without: np.ndarray):
+        """For each text the share of toxic votes, or -1 without any, and the examples that voted with
+        their cosines. ``without`` names an example to leave out for each text, or -1."""
+        for low in range(0, len(without), ROWS):
+            left = without[low:low + ROWS]
+            a, b = np.searchsorted(text, np.array([low, low + len(left)], text.dtype))
+            known = a + np.flatnonzero(term[a:b] < len(self.terms))
+            cosines = self.index.cosines(text[known] - low, term[known], weight[known], len(left))
+            out = np.flatnonzero(left >= 0)
+            cosines[out, left[out]] = 0
+            for row in cosines:
+                near = nearest(row, self.k)
+                cosine = row[near].astype(float)
+                say = 1 / (1.05 - cosine)
+                yield float((say * self.toxic[near]).sum() / say.sum()) if len(near) else -1.0, near, cosine
 
     def score(self, vote: np.ndarray) -> np.ndarray:
         if not len(self.levels):
@@ -132,13 +161,10 @@ class Model:
         return self.chance[np.maximum(np.searchsorted(self.levels, vote, side="right") - 1, 0)]
 
 
-def _terms(texts: pa.Array, find=None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of each text: text number, word (or its number in a model) and count."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of each text: text number, word and count."""
     found = split_words(texts, ALPHANUMERIC)
     text, value = found.text, found.hashes().view(np.int64)
-    if find:
-        at, value = find(value)
-        text = text[at]
     order = np.lexsort((value, text))
     text, value = text[order], value[order]
     new = np.ones(len(text), bool)
@@ -178,40 +204,12 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int, doc
             .select("digest", "x.*"))
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS,
+def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
           k: int = NEIGHBOURS, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
-    """Learn from the labelled documents, or from a sample of ``max_examples`` of them.
-
-    A word counts when it is in at least ``MIN_TOXIC`` toxic texts and in ``MIN_DEVIATION`` standard
-    deviations more of them than chance would put there. Copies of a text count once.
-    """
-    examples = materialize(labelled_examples(docs, labels, max_examples, doc_id, text, label), purpose="examples")
-    size = examples.agg(F.count("*").alias("n"), F.coalesce(F.avg("toxic"), F.lit(0.0)).alias("rate")).first()
-    rate = min(max(size["rate"], 1e-9), 1 - 1e-9)
-    deviation = (F.col("hits") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-    terms = (examples.select("toxic", F.explode("terms").alias("term"))
-             .groupBy("term").agg(F.sum("toxic").alias("hits"), F.count("*").alias("n"))
-             .filter((F.col("hits") >= MIN_TOXIC) & (deviation >= MIN_DEVIATION))
-             .orderBy(deviation.desc(), "term").limit(max_terms).select("term", "n").toArrow())
-    known = np.sort(terms["term"].to_numpy())
-
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists, counts = batch.column("terms"), batch.column("counts").flatten().to_numpy()
-            value = lists.flatten().to_numpy()
-            text = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            number = np.minimum(np.searchsorted(known, value), max(len(known) - 1, 0))
-            keep = known[number] == value if len(known) else np.zeros(len(value), bool)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("toxic"), batch.column("digest"),
-                 _lists(text[keep], number[keep].astype(np.int64), len(lists)),
-                 _lists(text[keep], counts[keep], len(lists))],
-                names=["id", "toxic", "digest", "terms", "counts"])
-
-    narrowed = examples.select("id", "toxic", "digest", "terms", "counts")
-    table = narrowed.mapInArrow(narrow, narrowed.schema).orderBy("digest").toArrow()
-    idf = 1 + np.log((1 + size["n"]) / (1 + terms["n"].to_numpy()))
-    return Model(terms["term"].to_numpy(), idf, table, k)
+    """Learn from the labelled documents, or from a sample of ``max_examples`` of them. Copies of a text
+    count once."""
+    examples = labelled_examples(docs, labels, max_examples, doc_id, text, label)
+    return Model(examples.orderBy("digest").toArrow(), k)
 
 
 def score_documents(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -219,8 +217,8 @@ def score_documents(docs: DataFrame, model: Model, text: str = "text") -> DataFr
     examples: ``id, cosine, toxic``) to documents.
 
     Columns of these names are replaced. A text is never judged by an example with the same text.
-    One without any telling word, null and empty texts included, gets the share of toxic examples
-    among those without such words, and no evidence.
+    One that shares no word with an example, null and empty texts included, gets the lowest score, and
+    no evidence.
     """
     docs = docs.drop("score", "evidence")
     spark = docs.sparkSession
@@ -237,26 +235,21 @@ def score_documents(docs: DataFrame, model: Model, text: str = "text") -> DataFr
             own = batch.column(batch.num_columns - 1).to_numpy()
             for row, texts in slices(batch.column(at)):
                 n = len(texts)
-                doc, term, count = _terms(texts, model.find)
+                doc, value, count = _terms(texts)
+                term = model.number(value)
                 weight = model.weigh(doc, term, count, n)
-                first = np.searchsorted(doc, np.arange(n + 1))
-                same = np.searchsorted(model.digest, own[row:row + n], sorter=model.by_digest)
-                vote, near, cosine = np.full(n, -1.0), [], []
-                for i in np.flatnonzero(np.diff(first)):
-                    a, b = first[i], first[i + 1]
-                    twin = model.by_digest[same[i]] if same[i] < len(model.digest) else -1
-                    twin = twin if twin >= 0 and model.digest[twin] == own[row + i] else -1
-                    vote[i], ids, values = model.vote(term[a:b], weight[a:b], twin)
-                    near.append((i, ids[:3], values[:3]))
-                size = np.zeros(n + 1, np.int32)
-                for i, ids, _ in near:
-                    size[i + 1] = len(ids)
-                ids = np.concatenate([x[1] for x in near]) if near else np.zeros(0, np.int64)
-                cosine = np.concatenate([x[2] for x in near]) if near else np.zeros(0)
+                same = np.searchsorted(model.digest, own[row:row + n])
+                twin = same < len(model.digest)
+                twin[twin] = model.digest[same[twin]] == own[row:row + n][twin]
+                found = list(model.votes(doc, term, weight, np.where(twin, same, -1)))
+                vote = np.array([v for v, _, _ in found])
+                near = [(ids[:3], cosine[:3]) for _, ids, cosine in found]
+                size = np.append(0, [len(ids) for ids, _ in near])
+                ids, cosine = (np.concatenate(x) for x in zip(*near, strict=True))
                 found = pa.StructArray.from_arrays(
                     [model.ids.take(pa.array(ids)), pa.array(cosine), pa.array(model.toxic[ids].astype(np.int32))],
                     names=["id", "cosine", "toxic"])
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum(size, dtype=np.int32)), found)
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum(size).astype(np.int32)), found)
                 columns = [c.slice(row, n) for c in batch.columns[:-1]]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(model.score(vote)), lists],
                                                  names=schema.names)

@@ -219,6 +219,16 @@ def test_toxicity_of_texts_held_out(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_near_copy_of_a_toxic_text_with_few_labels(spark):
+    # The toxic texts are made up for the test and share no word that marks them.
+    rows = [(i, prose(i, 25) + f" own{i} only{i} here{i} said{i}", int(i % 4 == 0)) for i in range(24)]
+    copy = (100, rows[8][1] + " more", 1)
+    frame = spark.createDataFrame([*rows, copy], "doc_id long, text string, toxic int")
+    model = toxicity.learn(frame, frame.filter("doc_id < 100"))
+    nearest = toxicity.score_documents(frame.filter("doc_id = 100"), model).first().evidence[0]
+    assert (nearest.id, nearest.toxic) == (8, 1) and nearest.cosine > 0.8
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert similar.similar_classes(none).count() == 0
