@@ -207,8 +207,9 @@ def _compare(docs: DataFrame, candidates: DataFrame, doc_id: str, text: str, siz
 
 
 def similar_classes(docs: DataFrame, size: int = SHINGLE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``doc`` (see ``document_key``), its id, ``n_shingles`` and
-    ``component_id``, the smallest id of all documents that links lead to, its own included.
+    """One row per document: ``doc`` (see ``document_key``), its id, ``n_shingles``,
+    ``component_id``, the smallest id of all documents that links lead to, its own included, and
+    ``first_doc``, the first of these documents by id and text, those without an id last.
 
     Words are what blanks, tabs and line breaks separate, with A-Z in lower case. A text of fewer
     than ``size`` words has one shingle, all its words; null and empty texts have none and are
@@ -229,20 +230,26 @@ def similar_classes(docs: DataFrame, size: int = SHINGLE, doc_id: str = "doc_id"
     links = materialize(_compare(docs, materialize(sets, purpose="sets"), doc_id, text, size), purpose="links")
     classes = connected_components(links).select(F.col("user_id").alias("digest"), F.col("component").alias("root"))
     named = members.join(classes, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    least = named.filter("root is not null").groupBy("root").agg(F.min("doc.id").alias("least"))
+    least = named.filter("root is not null").groupBy("root").agg(
+        F.min("doc.id").alias("least"),
+        F.min(F.struct(F.col("doc.id").isNull().alias("unnamed"), "doc")).alias("first"))
     return named.join(least, "root", "left").select(
-        "doc", F.col("doc.id").alias(doc_id), "n_shingles", F.coalesce("least", "doc.id").alias("component_id"))
+        "doc", F.col("doc.id").alias(doc_id), "n_shingles", F.coalesce("least", "doc.id").alias("component_id"),
+        F.coalesce("first.doc", "doc").alias("first_doc"))
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without those that a document of a smaller id is linked to, directly or
-    through others. Of rows that agree in id and text one stays; rows without an id all stay, and
-    so do documents without words."""
+    """One row of each class of linked documents: the first by id, then by text, those without an id
+    last. Of rows that agree in id and text one stays. Documents without words all stay."""
     doc = free_name(docs, "_doc")
-    classes = similar_classes(docs, doc_id=doc_id, text=text)
-    extra = (classes.filter("n_shingles > 0").filter(F.col(doc_id) != F.col("component_id"))
-             .select(F.col("doc").alias(doc)).distinct())
-    return docs.withColumn(doc, document_key(doc_id, text)).join(extra, doc, "left_anti").drop(doc)
+    # Most documents stand alone in their class and are listed once; only the others are looked at again.
+    others = materialize(
+        similar_classes(docs, doc_id=doc_id, text=text).filter("n_shingles > 0").groupBy(F.col("doc").alias(doc))
+        .agg(F.min(F.col("doc") == F.col("first_doc")).alias("stays"), F.count("*").alias("n"))
+        .filter("NOT stays OR n > 1"), purpose="others")
+    keyed = docs.withColumn(doc, document_key(doc_id, text))
+    again = keyed.join(others.filter("stays").select(doc), doc, "left_semi").dropDuplicates([doc])
+    return keyed.join(others.select(doc), doc, "left_anti").unionByName(again).drop(doc)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,13 @@ def test_one_of_each_class_stays(docs):
     assert {1, 5, 6, 7, 9, 10, 11, 12, None} <= set(kept) and not {2, 3, 4, 8} & set(kept)
 
 
+def test_one_row_of_each_class_stays_when_ids_repeat(spark):
+    rows = [(1, BASE), (1, BASE), (1, BASE + " end"), (2, BASE), (None, BASE), (1, PASSAGE), (3, ""), (3, "")]
+    kept = similar.keep_one_of_each(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.text[:len(PASSAGE)] == PASSAGE, r.text == "") for r in kept) == [
+        (1, False, False), (1, True, False), (3, False, True), (3, False, True)]
+
+
 def test_long_repeats(docs):
     size = 120
     data = [(t or "").encode() for _, t in TEXTS]
