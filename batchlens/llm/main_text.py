@@ -25,6 +25,7 @@ from batchlens.sources.tables import TableFolder, materialize
 
 # Words that a repeated run has at least.
 LONG = 10
+BLANK_LINE = "\n\n"
 
 # Elements that stand alone.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -171,7 +172,8 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", into: s
     # Pages are parsed once: the comparison and the result both read what is stored.
     read_pages = materialize(rows.mapInArrow(read, f"row {kind}, host string, page long, blocks array<string>, article boolean"),
                              purpose="pages")
-    unmarked = read_pages.filter("not article and host != '' and size(blocks) > 0")
+    compared = ~F.col("article") & (F.col("host") != "")
+    unmarked = read_pages.filter(compared)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,11 +194,14 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", into: s
         for batch in batches:
             texts = []
             for blocks, starts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                texts.append("\n\n".join(without_runs(blocks, starts, long) if starts else blocks))
+                texts.append(BLANK_LINE.join(without_runs(blocks, starts, long) if starts else blocks))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 
-    return (read_pages.join(starts, "page", "left").select("row", "blocks", "starts")
-            .mapInArrow(join, f"row {kind}, text string").select("row.*", F.col("text").alias(into)))
+    # Only pages that are compared move.
+    left = (unmarked.join(starts, "page", "left").select("row", "blocks", "starts")
+            .mapInArrow(join, f"row {kind}, text string"))
+    whole = read_pages.filter(~compared).select("row", F.array_join("blocks", BLANK_LINE).alias("text"))
+    return whole.unionByName(left).select("row.*", F.col("text").alias(into))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
