@@ -188,3 +188,29 @@ def delay_rates_by_distance(flights: DataFrame, band: int = 250, threshold: int
     """``delay_rates`` per route distance band, named by its least distance ``band_start``."""
     start = (F.floor(F.col("dist") / band) * band).cast("int")
     return delay_rates(flights.withColumn("band_start", start), ["band_start"], threshold)
+
+
+# Causes of a disruption with the column of their delay minutes and their cancellation code.
+CAUSES = [("carrier", "cdelay", "A"), ("weather", "wdelay", "B"), ("nas", "ndelay", "C"), ("security", "secdelay", "D"),
+          ("late_aircraft", "latedelay", None), ("unknown", None, None)]
+
+
+def disruption_causes(flights: DataFrame) -> DataFrame:
+    """Why each carrier's flights run late or are cancelled, a row for each carrier and cause:
+    ``carrier, cause, delay_minutes, delay_share, cancelled_flights``.
+
+    Cancelled flights without one of the codes count as unknown. All causes are summed up in one
+    aggregation, and only its one row per carrier is taken apart.
+    """
+    cancelled = F.col("cancelled") == "1"
+    codes = [code for _, _, code in CAUSES if code]
+    sums = []
+    for cause, minutes, code in CAUSES:
+        hit = F.col("ccode") == code if code else ~F.coalesce(F.col("ccode").isin(codes), F.lit(False)) & F.lit(cause == "unknown")
+        sums.append(F.struct(F.lit(cause).alias("cause"), (F.sum(minutes) if minutes else F.lit(None).cast("long")).alias("delay_minutes"),
+                             F.count_if(cancelled & hit).alias("cancelled_flights")))
+    whole = F.aggregate(F.filter("causes.delay_minutes", lambda m: m.isNotNull()), F.lit(0).cast("long"), lambda a, m: a + m)
+    return (flights.groupBy("carrier").agg(F.array(*sums).alias("causes")).withColumn("whole", whole)
+            .select("carrier", "whole", F.inline("causes"))
+            .select("carrier", "cause", "delay_minutes",
+                    F.when(F.col("whole") != 0, F.col("delay_minutes") / F.col("whole")).alias("delay_share"), "cancelled_flights"))

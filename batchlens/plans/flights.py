@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.columns import departure_hour
 from batchlens.operators import flights as ops
+from batchlens.operators import timelines
 from batchlens.operators.relational import top_k
 from batchlens.plans.common import output_dir, store, tables
 from batchlens.sources.delimited import read_flights
@@ -351,3 +352,39 @@ def delay_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELAY_BY_DISTANCE_BAND_SQL = _delay_sql("CAST(floor(dist / 250.0) * 250 AS INT) AS band_start", "1")
+
+
+def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often late departures follow a late arrival of the same aircraft, per airport."""
+    return timelines.knock_on_delays(_flights(spark, data_dir))
+
+
+def disruption_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes and cancelled flights of each carrier by cause."""
+    return ops.disruption_causes(_flights(spark, data_dir))
+
+
+KNOCK_ON_DELAYS_SQL = """
+WITH f AS (SELECT tn, (year, month, day, sdeptime) AS stop, ocode, depdelay >= 15 AS late_out, arrdelay >= 15 AS late_in
+           FROM airline_ontime WHERE tn IS NOT NULL AND tn <> '0' AND year IS NOT NULL AND month IS NOT NULL
+             AND day IS NOT NULL AND sdeptime IS NOT NULL AND depdelay IS NOT NULL),
+     s AS (SELECT tn, stop, lag(coalesce(bool_or(late_in), false)) OVER (PARTITION BY tn ORDER BY stop) AS after
+           FROM f GROUP BY tn, stop)
+SELECT ocode AS airport, count(*) AS flights, count(*) FILTER (after) AS after_late,
+       count(*) FILTER (late_out) AS late_departures, count(*) FILTER (late_out AND after) AS knock_on,
+       count(*) FILTER (late_out AND after) / nullif(count(*) FILTER (late_out), 0) AS knock_on_share
+FROM f JOIN s USING (tn, stop) WHERE after IS NOT NULL GROUP BY ocode
+"""
+DISRUPTION_CAUSES_SQL = """
+WITH causes(cause, code) AS (VALUES ('carrier', 'A'), ('weather', 'B'), ('nas', 'C'), ('security', 'D'),
+                                    ('late_aircraft', NULL), ('unknown', '')),
+     r AS (SELECT carrier, cause, code,
+                  CASE cause WHEN 'carrier' THEN cdelay WHEN 'weather' THEN wdelay WHEN 'nas' THEN ndelay
+                             WHEN 'security' THEN secdelay WHEN 'late_aircraft' THEN latedelay END AS minutes,
+                  cancelled = '1' AND CASE WHEN ccode IN ('A', 'B', 'C', 'D') THEN ccode ELSE '' END = code AS hit
+           FROM airline_ontime, causes),
+     g AS (SELECT carrier, cause, CAST(sum(minutes) AS BIGINT) AS delay_minutes, count(*) FILTER (hit) AS cancelled_flights
+           FROM r GROUP BY carrier, cause)
+SELECT carrier, cause, delay_minutes, delay_minutes / nullif(sum(delay_minutes) OVER (PARTITION BY carrier), 0) AS delay_share,
+       cancelled_flights FROM g
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import flows as ops
+from batchlens.operators import timelines
 from batchlens.plans.common import output_dir, store, tables
 from batchlens.sources.delimited import read_flows
 
@@ -177,3 +178,34 @@ def server_port_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 SERVER_PORT_CONNECTIONS_SQL = """
 SELECT port_s, count(*) AS connections, count(DISTINCT ip_c) AS clients FROM tcp_flows GROUP BY port_s
 """
+
+
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's connections in sessions parted by more than 30 minutes without a new one."""
+    return timelines.client_sessions(_flows(spark, data_dir))
+
+
+def server_peak_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most connections that each server held open at one moment, and when."""
+    return timelines.server_peaks(_flows(spark, data_dir))
+
+
+CLIENT_SESSIONS_SQL = """
+SELECT ip_c, session, min(first_time_abs) AS start_ms, max(first_time_abs) AS last_start_ms, count(*) AS connections,
+       count(DISTINCT ip_s) AS servers, CAST(sum(data_bytes_c) AS BIGINT) AS bytes
+FROM (SELECT *, CAST(sum(CASE WHEN pause <= 1800000 THEN 0 ELSE 1 END)
+                     OVER (PARTITION BY ip_c ORDER BY first_time_abs ROWS UNBOUNDED PRECEDING) AS BIGINT) AS session
+      FROM (SELECT *, first_time_abs - lag(first_time_abs) OVER (PARTITION BY ip_c ORDER BY first_time_abs) AS pause
+            FROM tcp_flows WHERE ip_c IS NOT NULL AND isfinite(first_time_abs)))
+GROUP BY ip_c, session
+"""
+SERVER_PEAK_CONNECTIONS_SQL = """
+WITH c AS (SELECT ip_s, first_time_abs AS a, first_time_abs + completion_time AS b FROM tcp_flows
+           WHERE isfinite(first_time_abs) AND isfinite(completion_time) AND completion_time >= 0),
+     e AS (SELECT ip_s, a AS ms, 0 AS ends, 1 AS change FROM c UNION ALL SELECT ip_s, b, 1, -1 FROM c),
+     r AS (SELECT ip_s, ms, ends, sum(change) OVER (PARTITION BY ip_s ORDER BY ms, ends) AS held FROM e),
+     p AS (SELECT *, row_number() OVER (PARTITION BY ip_s ORDER BY held DESC, ms) AS place FROM r WHERE ends = 0)
+SELECT p.ip_s, n.connections, CAST(held AS BIGINT) AS peak, ms AS peak_ms
+FROM p JOIN (SELECT ip_s, count(*) AS connections FROM c GROUP BY ip_s) n ON p.ip_s IS NOT DISTINCT FROM n.ip_s
+WHERE place = 1
+"""

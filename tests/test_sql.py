@@ -44,6 +44,10 @@ CHECKS = [
     (flights.origin_delay_rates, flights.ORIGIN_DELAY_RATES_SQL),
     (flights.top_routes_per_carrier, flights.TOP_ROUTES_PER_CARRIER_SQL),
     (flights.carrier_monthly_share, flights.CARRIER_MONTHLY_SHARE_SQL),
+    (flights.knock_on_delays, flights.KNOCK_ON_DELAYS_SQL),
+    (flights.disruption_causes, flights.DISRUPTION_CAUSES_SQL),
+    (flows.client_sessions, flows.CLIENT_SESSIONS_SQL),
+    (flows.server_peak_connections, flows.SERVER_PEAK_CONNECTIONS_SQL),
     (flows.client_connection_counts, flows.CLIENT_CONNECTION_COUNTS_SQL),
     (flows.server_connections, flows.SERVER_CONNECTIONS_SQL),
     (flows.client_server_connection_report, flows.CLIENT_SERVER_CONNECTION_REPORT_SQL),
