@@ -6,15 +6,19 @@ the declared 29-field schema (``batchlens.sources.read_flights``).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.columns import departure_hour
 from batchlens.operators import flights as ops
 from batchlens.operators import timelines
+from batchlens.operators.prediction import is_late, late_arrival_chance, learn_late_arrivals
 from batchlens.operators.relational import top_k
 from batchlens.plans.common import output_dir, store, tables
+from batchlens.session import work_dir
 from batchlens.sources.delimited import read_flights
+from batchlens.sources.flight_table import load_flights
 from batchlens.sources.sinks import write_reports
 from batchlens.sources.tables import materialize
 
@@ -122,7 +126,7 @@ def busiest_airport_months_report(spark: SparkSession, data_dir: str, out_dir: s
 
 def busiest_airports_from_csv(spark: SparkSession, paths, out_dir: str, by_month: bool = False) -> DataFrame:
     """The busiest-airports job over comma-separated yearly files."""
-    return busiest_airports(read_flights(spark, paths), out_dir, by_month)
+    return busiest_airports(read_flights(spark, paths), output_dir(spark, out_dir, "busiest_airports"), by_month)
 
 
 # ---------------------------------------------------------------- delay rates
@@ -209,7 +213,7 @@ def carrier_delay_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def delay_rate_report_from_csv(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     """The five-report delay job over comma-separated flight files."""
-    return _stacked_report(read_flights(spark, paths), out_dir, DELAY_DIMENSIONS, [])
+    return _stacked_report(read_flights(spark, paths), output_dir(spark, out_dir, "delay_rates"), DELAY_DIMENSIONS, [])
 
 
 # ---------------------------------------------------------------- carriers and routes
@@ -222,7 +226,7 @@ def carrier_yearly_volume(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def carrier_yearly_volume_from_csv(spark: SparkSession, year_paths, out_dir: str) -> DataFrame:
     """The carrier-volume job over several yearly files read as one input."""
-    return store(ops.carrier_volume(read_flights(spark, year_paths)), out_dir)
+    return store(ops.carrier_volume(read_flights(spark, year_paths)), output_dir(spark, out_dir, "carrier_volume"))
 
 
 def route_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -388,3 +392,36 @@ WITH causes(cause, code) AS (VALUES ('carrier', 'A'), ('weather', 'B'), ('nas',
 SELECT carrier, cause, delay_minutes, delay_minutes / nullif(sum(delay_minutes) OVER (PARTITION BY carrier), 0) AS delay_share,
        cancelled_flights FROM g
 """
+
+
+def flight_table_load(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The flight records loaded into a table by year, undated rows apart in its quarantine. Without
+    ``table_dir`` it is a new table; ``batchlens.sources.flight_table`` loads files into an existing one."""
+    return load_flights(_flights(spark, data_dir), table_dir or work_dir(spark, "flight_table"), load="airline_ontime")
+
+
+def late_arrival_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The chance of a late arrival for every flight of the latest year, by a model of the years before.
+
+    The model is stored in ``<out_dir>/model`` and scores what is read back. Without earlier years there
+    is nothing to learn from and no row.
+    """
+    fields = ["year", "month", "day", "sdeptime", "carrier", "fn", "ocode", "dcode", "depdelay"]
+    flights = (_flights(spark, data_dir).filter("year is not null and arrdelay is not null")
+               .select(*fields, "touttime", "setime", "dist", "arrdelay"))
+    latest = flights.agg(F.max("year")).first()[0]
+    past = flights.filter(F.col("year") < F.lit(latest))
+    if past.isEmpty():
+        return past.select(*fields, is_late().alias("late"), F.lit(0.5).alias("probability"))
+    model_dir = f"{output_dir(spark, out_dir, 'late_arrivals')}/model"
+    learn_late_arrivals(past).write().save(model_dir)
+    scored = late_arrival_chance(PipelineModel.load(model_dir), flights.filter(F.col("year") == latest))
+    return scored.select(*fields, is_late().alias("late"), "probability")
+
+
+FLIGHT_TABLE_LOAD_SQL = """
+SELECT DISTINCT TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS flight_date, *
+FROM airline_ontime
+WHERE year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 31
+  AND TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) IS NOT NULL
+"""

@@ -50,7 +50,7 @@ def client_server_connection_report(spark: SparkSession, data_dir: str,
 
 def client_server_connection_report_from_logs(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     """The two-report connection job over space-separated flow log files."""
-    return connection_report(read_flows(spark, paths), out_dir)
+    return connection_report(read_flows(spark, paths), output_dir(spark, out_dir, "connection_report"))
 
 
 def client_connection_counts_from_logs(spark: SparkSession, paths, out_dir: str) -> DataFrame:

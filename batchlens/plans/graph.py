@@ -72,7 +72,7 @@ def follower_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def follower_report_from_text(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     """The three follower reports over tab-separated edge files."""
-    return follower_job(read_edges(spark, paths), out_dir)
+    return follower_job(read_edges(spark, paths), output_dir(spark, out_dir, "followers"))
 
 
 def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +130,18 @@ SELECT DISTINCT a.fr AS user_a, a.id AS user_b
 FROM ({_VALID}) a JOIN ({_VALID}) b ON a.fr = b.id AND a.id = b.fr
 WHERE a.fr < a.id
 """
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten accounts for each user that most of the accounts they follow also follow."""
+    return ops.follow_suggestions(_edges(spark, data_dir))
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT fr, id FROM follow_edges WHERE fr IS NOT NULL AND id IS NOT NULL),
+     p AS (SELECT a.fr AS user_id, b.id AS account, count(*) AS via FROM e a JOIN e b ON a.id = b.fr
+           WHERE a.fr <> b.id GROUP BY ALL),
+     r AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY via DESC, account) AS INT) AS rank, account, via
+           FROM p WHERE NOT EXISTS (SELECT 1 FROM e WHERE fr = user_id AND id = account))
+SELECT * FROM r WHERE rank <= 10
+"""

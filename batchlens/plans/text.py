@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchlens.operators import search_index
 from batchlens.operators import text as ops
 from batchlens.plans.common import output_dir, store, tables
 from batchlens.sources.sinks import write_lines, write_partitioned_sorted, write_tsv
@@ -50,7 +51,7 @@ def word_count_from_files(spark: SparkSession, paths, rule: str, out_dir: str,
                           reducers: int | None = REDUCERS, stop_paths=None) -> DataFrame:
     """The word-count job over text files, with an optional stop-word file."""
     stop = read_word_list(spark, stop_paths) if stop_paths else None
-    return word_count_job(read_lines(spark, paths), rule, out_dir, reducers, stop)
+    return word_count_job(read_lines(spark, paths), rule, output_dir(spark, out_dir, "word_count"), reducers, stop)
 
 
 def word_count_whitespace(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -282,3 +283,17 @@ WHERE n >= 0.001 * (SELECT sum(n) FROM ({WORD_COUNT_NONWORD_SQL}))
 def adjacent_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each token directly follows another on a line."""
     return ops.adjacent_pairs(_corpus(spark, data_dir))
+
+
+def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The corpus's inverted index, stored for lookup by word: ``word, path, n, offsets``."""
+    base = output_dir(spark, out_dir, "inverted_index")
+    search_index.write_index(search_index.postings(_corpus(spark, data_dir)), base)
+    return search_index.read_index(spark, base)
+
+
+INVERTED_INDEX_SQL = """
+SELECT word, path, count(*) AS n, list_sort(list(DISTINCT byte_offset)) AS offsets
+FROM (SELECT path, byte_offset, unnest(regexp_extract_all(line, '[A-Za-z0-9_]+')) AS word FROM corpus_lines)
+GROUP BY word, path
+"""

@@ -169,3 +169,25 @@ def test_replaced_rounds_are_deleted(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "id bigint, fr bigint")
     assert {c for _, c in rows(ops.connected_components(chain))} == {0}
     assert len(set(root.glob("*/*")) - before) == 1
+
+
+def test_suggestions_through_a_hub_equal_those_without_parts(spark):
+    """User 0 has 300 followers and follows 12 accounts; edges repeat, and some users follow themselves."""
+    from batchlens.operators.graph import follow_suggestions
+
+    edges = [(0, u) for u in range(1, 301)] + [(w, 0) for w in range(500, 512)] + [(505, 1), (505, 1), (7, 1), (505, 7), (3, 3), (None, 1), (1, None)]
+    table = spark.createDataFrame(edges, "id long, fr long").repartition(5)
+    follows = {(f, i) for i, f in edges if i is not None and f is not None}
+    out = {}
+    for u, x in follows:
+        out.setdefault(u, set()).add(x)
+    want = []
+    for u in out:
+        via = {}
+        for x in out[u]:
+            for w in out.get(x, ()):
+                if w != u and w not in out[u]:
+                    via[w] = via.get(w, 0) + 1
+        best = sorted(via.items(), key=lambda e: (-e[1], e[0]))[:10]
+        want += [(u, n, w, c) for n, (w, c) in enumerate(best, 1)]
+    assert rows(follow_suggestions(table, hub=16)) == sorted(want) == rows(follow_suggestions(table))

@@ -68,6 +68,9 @@ CHECKS = [
     (graph.follower_report, graph.FOLLOWER_REPORT_SQL),
     (graph.follower_degree_histogram, graph.FOLLOWER_DEGREE_HISTOGRAM_SQL),
     (graph.mutual_follows, graph.MUTUAL_FOLLOWS_SQL),
+    (graph.follow_suggestions, graph.FOLLOW_SUGGESTIONS_SQL),
+    (text.inverted_index, text.INVERTED_INDEX_SQL),
+    (flights.flight_table_load, flights.FLIGHT_TABLE_LOAD_SQL),
     (text.stop_words, text.STOP_WORDS_SQL),
     (text.word_count_whitespace, text.WORD_COUNT_WHITESPACE_SQL),
     (text.word_count_delimiters, text.WORD_COUNT_DELIMITERS_SQL),
