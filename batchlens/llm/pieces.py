@@ -31,6 +31,9 @@ from batchlens.sources.tables import TableFolder
 # Words in the dictionary, and the longest of them in bytes.
 DICTIONARY = 1 << 16
 LONGEST = 64
+# Bytes of text, and of words outside of the dictionary, that are worked on at once.
+RUN_BYTES = 1 << 20
+LATTICE_BYTES = 1 << 17
 # Scores are whole numbers, so that equal paths tie exactly wherever they are added up.
 UNIT = 10_000
 BYTE_SCORE = -30 * UNIT
@@ -50,7 +53,11 @@ class Pieces:
         order = np.argsort(hashes)
         self.hashes, self.ids, self.scores = hashes[order], self.ids[order], self.scores[order]
         self.content = [self.content[i] for i in order]
-        self.bytes_of = dict(zip(self.ids.tolist(), self.content, strict=True))
+
+    def by_id(self) -> list[bytes]:
+        """The bytes of each piece at the place of its id."""
+        found = dict(zip(self.ids.tolist(), self.content, strict=True))
+        return [found.get(i, b"") for i in range(max(found) + 1)]
 
 
 def load_pieces(model_file: str) -> Pieces:
@@ -191,14 +198,36 @@ def lattice_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
     return edges.select("word", F.expr(fold).alias("ids"))
 
 
-def encode(docs: DataFrame, pieces: Pieces, text: str = "text", dictionary: int = DICTIONARY) -> DataFrame:
-    """Add ``piece_ids`` to documents, replacing a column of that name.
+def paths_in_parts(data: np.ndarray, start: np.ndarray, size: np.ndarray, pieces: Pieces) -> pa.Array:
+    """``best_paths`` of any number of words, worked on in parts, as each byte has several edges."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(size) - size) // LATTICE_BYTES)) + 1
+    return pa.concat_arrays([best_paths(data, a, b, pieces) for a, b in zip(np.split(start, cuts), np.split(size, cuts), strict=True)])
+
+
+def join_pieces(ids: pa.ListArray, content: list[bytes]) -> list[str | None]:
+    """The text that each list of piece ids stands for."""
+    texts = []
+    for row in ids:
+        text = None
+        if row.is_valid:
+            known = row.values.to_numpy(zero_copy_only=False)
+            known = known[(known >= 0) & (known < len(content))].astype(np.int64)
+            text = b"".join([content[i] for i in known.tolist()]).decode(errors="replace").removeprefix(" ")
+        texts.append(text)
+    return texts
+
+
+def encode(docs: DataFrame, pieces: Pieces, text: str = "text", dictionary: int = DICTIONARY,
+           restored: str | None = None) -> DataFrame:
+    """Add ``piece_ids`` to documents, replacing a column of that name, and if ``restored`` names one a column
+    that says whether decoding the pieces gives the text back.
 
     A blank is put before a text, as the model does, and ``decode`` takes it away. Of equally good paths
     the one with the longest last piece wins, then the longest before it. Empty texts have no pieces, and
     null texts a null list.
     """
-    docs = docs.drop("piece_ids")
+    docs = docs.drop("piece_ids", *([restored] if restored else []))
+    at_text = docs.columns.index(text)
     spaced = free_name(docs, "_spaced")
     docs = docs.withColumn(spaced, F.when(F.col(text) != "", F.concat(F.lit(" "), text)).otherwise(F.col(text)))
     known = lattice_paths(frequent_words(docs.select(spaced), dictionary), pieces).toArrow()
@@ -209,8 +238,9 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", dictionary: int
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, value, paths = sent.value
+        content = pieces.by_id()
         for batch in batches:
-            for row, texts in slices(batch.column(batch.num_columns - 1)):
+            for row, texts in slices(batch.column(batch.num_columns - 1), RUN_BYTES):
                 data, bounds = text_bytes(texts)
                 start = cut_words(data, bounds) if len(data) else np.zeros(0, np.int64)
                 size = np.diff(start, append=len(data))
@@ -218,16 +248,21 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", dictionary: int
                 at = np.minimum(np.searchsorted(value, own), max(len(value) - 1, 0))
                 held = value[at] == own if len(value) else np.zeros(len(own), bool)
                 rest = first[~held]
-                both = pa.concat_arrays([paths.take(pa.array(at[held])), best_paths(data, start[rest], size[rest], pieces)])
+                both = pa.concat_arrays([paths.take(pa.array(at[held])), paths_in_parts(data, start[rest], size[rest], pieces)])
                 place = np.empty(len(own), np.int64)
                 place[held], place[~held] = np.arange(held.sum()), np.arange(len(rest)) + held.sum()
                 words = both.take(pa.array(place[number]))
                 ends = words.offsets.to_numpy()[np.searchsorted(start, bounds)]
                 lists = pa.ListArray.from_arrays(pa.array(ends), words.values, mask=texts.is_null())
-                yield pa.RecordBatch.from_arrays([*[c.slice(row, len(texts)) for c in batch.columns[:-1]], lists],
-                                                 names=[*batch.schema.names[:-1], "piece_ids"])
+                columns = [*[c.slice(row, len(texts)) for c in batch.columns[:-1]], lists]
+                if restored:
+                    same = zip(join_pieces(lists, content), columns[at_text].to_pylist(), strict=True)
+                    columns.append(pa.array([a == b for a, b in same], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     schema = docs.drop(spaced).withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
+    if restored:
+        schema = schema.add(restored, "boolean")
     return docs.mapInArrow(split, schema)
 
 
@@ -235,23 +270,12 @@ def decode(docs: DataFrame, pieces: Pieces, piece_ids: str = "piece_ids", into:
     """Add the text that a column of piece ids stands for. Ids without a piece add nothing; bytes that
     make no character are replaced by the replacement character. Null lists give null."""
     docs = docs.drop(into)
-    sent = docs.sparkSession.sparkContext.broadcast(pieces.bytes_of)
+    sent = docs.sparkSession.sparkContext.broadcast(pieces.by_id())
     at = docs.columns.index(piece_ids)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content = sent.value
-        table = [content.get(i, b"") for i in range(max(content) + 1)]
         for batch in batches:
-            texts = []
-            for ids in batch.column(at):
-                text = None
-                if ids.is_valid:
-                    known = ids.values.to_numpy(zero_copy_only=False)
-                    known = known[(known >= 0) & (known < len(table))].astype(np.int64)
-                    text = b"".join([table[i] for i in known.tolist()]).decode(errors="replace")
-                    text = text.removeprefix(" ")
-                texts.append(text)
-            yield batch.append_column(into, pa.array(texts, pa.string()))
+            yield batch.append_column(into, pa.array(join_pieces(batch.column(at), sent.value), pa.string()))
 
     return docs.mapInArrow(join, docs.withColumn(into, F.lit(None).cast("string")).schema)
 
@@ -266,6 +290,5 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
     piece_ids, restored``."""
     pieces = load_pieces(model_path(model_file))
     docs = TableFolder(spark, data_dir).table("documents").select("doc_id", "text")
-    return decode(encode(docs, pieces), pieces).select(
-        "doc_id", F.coalesce(F.array_size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    return encode(docs, pieces, restored="restored").select(
+        "doc_id", F.coalesce(F.array_size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids", "restored")

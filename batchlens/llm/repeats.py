@@ -89,7 +89,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             .select("doc", "first_char", "last_char", "n_words"))
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str = "removed") -> DataFrame:
     """Documents without the passages that an earlier document, or place, already has.
 
     All columns stay; ``text`` is what is left, and ``removed`` lists the spans taken out as
@@ -98,19 +98,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Rows that agree in id and text are one document listed twice, and both get the same result.
     Null texts stay null; empty ones stay empty.
     """
-    docs = docs.drop("removed")
+    docs = docs.drop(removed)
     doc = free_name(docs, "_doc")
     spans = (repeated_spans(docs, doc_id, text)
              .groupBy(F.col("doc").alias(doc))
-             .agg(F.array_sort(F.collect_list(F.struct("first_char", "last_char", "n_words"))).alias("removed")))
+             .agg(F.array_sort(F.collect_list(F.struct("first_char", "last_char", "n_words"))).alias(removed)))
     joined = docs.withColumn(doc, document_key(doc_id, text)).join(spans, doc, "left").drop(doc)
     # What is kept lies between the end of one removed span and the start of the next.
-    starts = F.concat(F.array(F.lit(0)), F.col("removed.last_char"))
-    stops = F.concat(F.col("removed.first_char"), F.array(F.char_length(text)))
+    starts = F.concat(F.array(F.lit(0)), F.col(removed)["last_char"])
+    stops = F.concat(F.col(removed)["first_char"], F.array(F.char_length(text)))
     rest = F.array_join(F.zip_with(starts, stops, lambda a, b: F.substring(F.col(text), a + 1, b - a)), "")
-    none = F.array().cast(spans.schema["removed"].dataType)
-    return joined.withColumns({text: F.when(F.col("removed").isNull(), F.col(text)).otherwise(rest),
-                               "removed": F.coalesce("removed", none)})
+    none = F.array().cast(spans.schema[removed].dataType)
+    return joined.withColumns({text: F.when(F.col(removed).isNull(), F.col(text)).otherwise(rest),
+                               removed: F.coalesce(removed, none)})
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,63 +5,110 @@ examples than chance would put them weigh more, the surer the more. The nearest
 vote, the closer the more. How often a vote of a certain height is right is measured on the examples
 themselves, each judged by the others, and this turns votes into probabilities.
 
-Every text is compared with every example it shares a word with. Words that many examples have lie
+The nearest examples are exact. Examples lie in blocks, and the index keeps the largest weight of each word
+in each block, so blocks that can't hold a near example are passed over. Words that many examples have lie
 in a dense table, so that one matrix product serves many texts; the others have postings.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from batchlens.llm.documents import free_name, id_bucket
 from batchlens.llm.words import ALPHANUMERIC, slices, split_words
-from batchlens.sources.tables import TableFolder
+from batchlens.sources.tables import TableFolder, materialize
 
-# Labelled texts that are learned from: a sample by a hash of the id where there are more.
-MAX_EXAMPLES = 24_000
+# Labelled texts that are learned from, a sample by a hash of the id where there are more, and the sum of
+# their distinct words.
+MAX_EXAMPLES = 12_000
+MAX_WORDS = 5_000_000
 NEIGHBOURS = 15
 # A word in this share of the examples or more is common, and lies in the dense table.
 COMMON = 0.1
 # Standard deviations that toxic examples with a word may lie above chance before it weighs more.
 SURE = 2.0
+# Examples that share largest weights, and what sums may be off by.
+BLOCK = 64
+ROUNDING = 1e-4
 # Texts compared at once.
 ROWS = 64
+# Tasks that judge the examples, and bytes of the index in one row.
+JUDGES = 32
+CHUNK = 1 << 24
 
 
 class ExampleIndex:
-    """Unit vectors of the examples, by word."""
+    """Unit vectors of the examples, by word, with the largest weight of each word in each block of examples."""
 
     def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, examples: int, terms: int):
         self.examples = examples
+        self.heads = np.arange(0, max(examples, 1), BLOCK)
         common = np.bincount(term, minlength=terms) >= max(COMMON * examples, 1)
         self.row = np.where(common, np.cumsum(common) - 1, -1)
-        self.dense = np.zeros((np.count_nonzero(common), examples), np.float32)
+        self.dense = np.zeros((np.count_nonzero(common), max(examples, 1)), np.float32)
         often = np.flatnonzero(common[term])
         self.dense[self.row[term[often]], example[often]] = weight[often]
+        self.dense_top = np.maximum.reduceat(self.dense, self.heads, axis=1)
         rest = np.flatnonzero(~common[term])
-        rest = rest[np.argsort(term[rest], kind="stable")]
-        self.example, self.weight = example[rest], weight[rest]
-        self.first = np.append(0, np.cumsum(np.bincount(term[rest], minlength=terms)))
+        rest = rest[np.lexsort((example[rest], term[rest]))]
+        self.postings = self._by_term(term[rest], terms), example[rest], weight[rest]
+        term, block, weight = term[rest], example[rest] // BLOCK, weight[rest]
+        head = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        top = np.maximum.reduceat(weight, head) if len(head) else weight
+        self.posting_tops = self._by_term(term[head], terms), block[head], top
+
+    @staticmethod
+    def _by_term(term: np.ndarray, terms: int) -> np.ndarray:
+        return np.append(0, np.cumsum(np.bincount(term, minlength=terms)))
+
+    @staticmethod
+    def _add(out: np.ndarray, lists: tuple, text: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
+        """Add the products of texts with posting lists."""
+        first, column, value = lists
+        low, size = first[term], first[term + 1] - first[term]
+        bounds = np.searchsorted(text, np.arange(len(out) + 1))
+        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            n = size[a:b]
+            posting = np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            out[i] += np.bincount(column[posting], value[posting] * np.repeat(weight[a:b], n), out.shape[1])
+
+    def cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int, k: int) -> np.ndarray:
+        """The products of some texts with the examples, one row for each text.
 
-    def cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
-        """The products of some texts with all examples, one row for each text."""
+        A block can't hold one of a text's ``k`` nearest if the sum of its largest weights stays below the
+        ``k`` nearest found so far. A block that this rules out for all of these texts stays 0.
+        """
         row = self.row[term]
         often = row >= 0
         own = np.zeros((texts, len(self.dense)), np.float32)
         own[text[often], row[often]] = weight[often]
-        out = own @ self.dense
-        text, term, weight = text[~often], term[~often], weight[~often]
-        low, size = self.first[term], self.first[term + 1] - self.first[term]
-        bounds = np.searchsorted(text, np.arange(texts + 1))
-        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            n = size[a:b]
-            posting = np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            out[i] += np.bincount(self.example[posting], self.weight[posting] * np.repeat(weight[a:b], n), self.examples)
+        rare = text[~often], term[~often], weight[~often]
+        bound = own @ self.dense_top
+        self._add(bound, self.posting_tops, *rare)
+        out = np.zeros((texts, self.examples), np.float32)
+        self._add(out, self.postings, *rare)
+        block = np.arange(self.examples) // BLOCK
+        # The most promising block of each text first.
+        first = np.isin(block, bound.argmax(axis=1))
+        out[:, first] += own @ self.dense[:, :self.examples][:, first]
+        found = out[:, first]
+        least = np.partition(found, -k, axis=1)[:, -k] if found.shape[1] >= k else np.zeros(texts)
+        open_blocks = (bound >= least[:, None] - ROUNDING).any(axis=0)
+        rest = open_blocks[block] & ~first
+        if rest.sum() > self.examples / 2:
+            others = own @ self.dense[:, :self.examples]
+            out[:, ~first] += others[:, ~first]
+        else:
+            out[:, rest] += own @ self.dense[:, :self.examples][:, rest]
+            out[:, ~(rest | first)] = 0
         # Sums in another order differ in their last digits.
         return np.minimum(out.round(5), 1)
 
@@ -98,15 +145,14 @@ def telling(hits: np.ndarray, n: np.ndarray, rate: float) -> np.ndarray:
     return 1 + np.maximum(deviation - SURE, 0) ** 2
 
 
-class Model:
-    """The examples with all their words, and the calibration; ``MAX_EXAMPLES`` bounds its size."""
+class Examples:
+    """The examples with all their words. ``MAX_EXAMPLES`` and ``MAX_WORDS`` bound its size."""
 
-    def __init__(self, examples: pa.Table, k: int):
-        self.k, self.ids = k, examples["id"].combine_chunks()
-        # Examples are sorted by digest.
-        self.digest, self.toxic = examples["digest"].to_numpy(), examples["toxic"].to_numpy().astype(float)
-        lists, counts = examples["terms"].combine_chunks(), examples["counts"].combine_chunks().flatten().to_numpy()
+    def __init__(self, table: pa.Table, k: int):
+        self.k = k
+        lists, counts = table["terms"].combine_chunks(), table["counts"].combine_chunks().flatten().to_numpy()
         n, first, value = len(lists), lists.offsets.to_numpy(), lists.flatten().to_numpy()
+        toxic = table["toxic"].to_numpy().astype(float)
         self.terms = np.unique(value)
         # There are millions of entries, so they are kept small and worked on in parts.
         parts = [(int(first[i]), int(first[min(i + 1000, n)])) for i in range(0, n, 1000)]
@@ -116,17 +162,26 @@ class Model:
         for a, b in parts:
             term[a:b] = np.searchsorted(self.terms, value[a:b])
             np.add.at(found, term[a:b], 1)
-            np.add.at(hits, term[a:b], self.toxic[example[a:b]].astype(np.int64))
+            np.add.at(hits, term[a:b], toxic[example[a:b]].astype(np.int64))
         # The last weight is that of all words no example has.
         self.idf = 1 + np.log((1 + n) / (1 + np.append(found, 0)))
-        self.idf[:-1] *= telling(hits, found, self.toxic.mean() if n else 0)
+        self.idf[:-1] *= telling(hits, found, toxic.mean() if n else 0)
         weight = np.empty(len(value), np.float32)
         for a, b in parts:
             weight[a:b] = self.weigh(example[a:b], term[a:b], counts[a:b], n)
-        del lists, counts, value, examples
-        self.index = ExampleIndex(example, term, weight, n, len(self.terms))
-        vote = np.array([v for v, _, _ in self.votes(example, term, weight, np.arange(n))])
-        self.levels, self.chance = calibrate(vote, self.toxic)
+        # Examples with the same heaviest word lie side by side, so that few blocks hold what is near a text.
+        heaviest = np.full(n, -1)
+        order = np.lexsort((weight, example))
+        last = order[first[1:][np.diff(first) > 0] - 1]
+        heaviest[example[last]] = term[last]
+        order = np.lexsort((heaviest, toxic))
+        place = np.empty(n, np.int32)
+        place[order] = np.arange(n)
+        self.ids, self.toxic = table["id"].combine_chunks().take(pa.array(order)), toxic[order]
+        digest = table["digest"].to_numpy()
+        self.by_digest = np.argsort(digest)
+        self.digest, self.by_digest = digest[self.by_digest], place[self.by_digest]
+        self.index = ExampleIndex(place[example], term, weight, n, len(self.terms))
 
     def number(self, value: np.ndarray) -> np.ndarray:
         """The numbers of words; those no example has share the last."""
@@ -139,14 +194,24 @@ class Model:
         weight = (1 + np.log(count)) * self.idf[term]
         return weight / np.sqrt(np.bincount(text, weight * weight, texts))[text]
 
-    def votes(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, without: np.ndarray):
-        """For each text the share of toxic votes, or -1 without any, and the examples that voted with
-        their cosines. ``without`` names an example to leave out for each text, or -1."""
+    def with_digest(self, digest: np.ndarray) -> np.ndarray:
+        """The examples that have the given digests, or -1."""
+        at = np.searchsorted(self.digest, digest)
+        same = at < len(self.digest)
+        same[same] = self.digest[at[same]] == digest[same]
+        return np.where(same, self.by_digest[np.where(same, at, 0)] if len(self.digest) else -1, -1)
+
+    def votes(self, text: np.ndarray, value: np.ndarray, count: np.ndarray, digest: np.ndarray) -> Iterator[tuple]:
+        """For each text, given as its words and their counts, the share of toxic votes, or -1 without any, and
+        the examples that voted with their cosines. An example with the text's own digest has no vote."""
+        term = self.number(value)
+        weight = self.weigh(text, term, count, len(digest))
+        without = self.with_digest(digest)
         for low in range(0, len(without), ROWS):
             left = without[low:low + ROWS]
             a, b = np.searchsorted(text, np.array([low, low + len(left)], text.dtype))
             known = a + np.flatnonzero(term[a:b] < len(self.terms))
-            cosines = self.index.cosines(text[known] - low, term[known], weight[known], len(left))
+            cosines = self.index.cosines(text[known] - low, term[known], weight[known], len(left), self.k + 1)
             out = np.flatnonzero(left >= 0)
             cosines[out, left[out]] = 0
             for row in cosines:
@@ -155,10 +220,28 @@ class Model:
                 say = 1 / (1.05 - cosine)
                 yield float((say * self.toxic[near]).sum() / say.sum()) if len(near) else -1.0, near, cosine
 
-    def score(self, vote: np.ndarray) -> np.ndarray:
-        if not len(self.levels):
-            return np.zeros(len(vote))
-        return self.chance[np.maximum(np.searchsorted(self.levels, vote, side="right") - 1, 0)]
+
+class Packed:
+    """An object as bytes, which only becomes one again on the executors that receive it."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.data,)
+
+
+class Model:
+    """Examples for the executors, and how often a vote of each height is right."""
+
+    def __init__(self, examples: Broadcast, id_type: DataType, levels: np.ndarray, chance: np.ndarray):
+        self.examples, self.id_type, self.levels, self.chance = examples, id_type, levels, chance
+
+
+def chances(vote: np.ndarray, levels: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    if not len(levels):
+        return np.zeros(len(vote))
+    return chance[np.maximum(np.searchsorted(levels, vote, side="right") - 1, 0)]
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -204,15 +287,45 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int, doc
             .select("digest", "x.*"))
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
+def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_words: int = MAX_WORDS,
           k: int = NEIGHBOURS, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
-    """Learn from the labelled documents, or from a sample of ``max_examples`` of them. Copies of a text
-    count once."""
+    """Learn from the labelled documents, or from a sample of ``max_examples`` of them that have ``max_words``
+    distinct words, each text's counted apart. Copies of a text count once.
+
+    Executors build the index and judge every example by the others; the driver passes the index on.
+    """
     examples = labelled_examples(docs, labels, max_examples, doc_id, text, label)
-    return Model(examples.orderBy("digest").toArrow(), k)
+    # The sample is bounded, so one task can add up its words.
+    so_far = F.sum(F.size("terms")).over(Window.orderBy("digest").rowsBetween(Window.unboundedPreceding, 0))
+    examples = materialize(examples.withColumn("so_far", so_far).filter(F.col("so_far") <= max_words).drop("so_far"),
+                           purpose="examples")
+
+    def build(table: pa.Table) -> pa.Table:
+        data = pickle.dumps(Examples(table.sort_by("digest"), k), protocol=5)
+        cuts = range(0, len(data), CHUNK)
+        return pa.table({"part": pa.array(range(len(cuts)), pa.int32()),
+                         "data": pa.array([data[i:i + CHUNK] for i in cuts], pa.binary())})
+
+    parts = examples.groupBy().applyInArrow(build, "part int, data binary").collect()
+    data = b"".join(bytes(part.data) for part in sorted(parts)) or pickle.dumps(Examples(examples.limit(0).toArrow(), k))
+    del parts
+    sent = docs.sparkSession.sparkContext.broadcast(Packed(data))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digest, toxic, terms, counts = batch.columns
+            text = np.repeat(np.arange(len(terms)), np.diff(terms.offsets.to_numpy()))
+            found = sent.value.votes(text, terms.flatten().to_numpy(), counts.flatten().to_numpy(), digest.to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([vote for vote, _, _ in found], pa.float64()), toxic], names=["vote", "toxic"])
+
+    votes = (examples.select("digest", "toxic", "terms", "counts").repartition(JUDGES)
+             .mapInArrow(judge, "vote double, toxic int").toArrow())
+    levels, chance = calibrate(votes["vote"].to_numpy(), votes["toxic"].to_numpy().astype(float))
+    return Model(sent, examples.schema["id"].dataType, levels, chance)
 
 
-def score_documents(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, model: Model, text: str = "text", score: str = "score",
+                    evidence: str = "evidence") -> DataFrame:
     """Add ``score`` (the probability that a text is toxic) and ``evidence`` (the three nearest
     examples: ``id, cosine, toxic``) to documents.
 
@@ -220,49 +333,35 @@ def score_documents(docs: DataFrame, model: Model, text: str = "text") -> DataFr
     One that shares no word with an example, null and empty texts included, gets the lowest score, and
     no evidence.
     """
-    docs = docs.drop("score", "evidence")
-    spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(model)
+    docs = docs.drop(score, evidence)
+    sent, levels, chance = model.examples, model.levels, model.chance
     digest = free_name(docs, "_digest")
-    example_id = F.lit(None).cast(_spark_type(model.ids.type))
-    evidence = F.array(F.struct(example_id.alias("id"), F.lit(0.0).alias("cosine"), F.lit(0).alias("toxic")))
-    schema = docs.withColumns({"score": F.lit(0.0), "evidence": evidence}).schema
+    near = F.array(F.struct(F.lit(None).cast(model.id_type).alias("id"), F.lit(0.0).alias("cosine"), F.lit(0).alias("toxic")))
+    schema = docs.withColumns({score: F.lit(0.0), evidence: near}).schema
     at = docs.columns.index(text)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
+        examples = sent.value
         for batch in batches:
             own = batch.column(batch.num_columns - 1).to_numpy()
             for row, texts in slices(batch.column(at)):
                 n = len(texts)
-                doc, value, count = _terms(texts)
-                term = model.number(value)
-                weight = model.weigh(doc, term, count, n)
-                same = np.searchsorted(model.digest, own[row:row + n])
-                twin = same < len(model.digest)
-                twin[twin] = model.digest[same[twin]] == own[row:row + n][twin]
-                found = list(model.votes(doc, term, weight, np.where(twin, same, -1)))
+                found = list(examples.votes(*_terms(texts), own[row:row + n]))
                 vote = np.array([v for v, _, _ in found])
                 near = [(ids[:3], cosine[:3]) for _, ids, cosine in found]
                 size = np.append(0, [len(ids) for ids, _ in near])
                 ids, cosine = (np.concatenate(x) for x in zip(*near, strict=True))
                 found = pa.StructArray.from_arrays(
-                    [model.ids.take(pa.array(ids)), pa.array(cosine), pa.array(model.toxic[ids].astype(np.int32))],
+                    [examples.ids.take(pa.array(ids)), pa.array(cosine), pa.array(examples.toxic[ids].astype(np.int32))],
                     names=["id", "cosine", "toxic"])
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum(size).astype(np.int32)), found)
                 columns = [c.slice(row, n) for c in batch.columns[:-1]]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(model.score(vote)), lists],
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(chances(vote, levels, chance)), lists],
                                                  names=schema.names)
 
     return docs.withColumn(digest, F.xxhash64(text)).mapInArrow(judge, schema)
 
 
-def _spark_type(kind: pa.DataType):
-    from pyspark.sql.pandas.types import from_arrow_type
-
-    return from_arrow_type(kind)
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document: ``doc_id, held_out, score, predicted, evidence``.
 

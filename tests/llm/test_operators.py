@@ -226,6 +226,33 @@ def test_toxicity_of_texts_held_out(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_passing_over_blocks_loses_no_near_example():
+    rng = np.random.default_rng(8)
+    examples, terms = 500, 300
+    sets = [np.unique(np.concatenate([rng.zipf(1.6, 12) % terms, [200 + i // 40]])) for i in range(examples)]
+    def flat(sets):
+        text = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        weight = rng.random(len(text)) + (np.concatenate(sets) >= 200) * 5
+        return text, np.concatenate(sets), (weight / np.sqrt(np.bincount(text, weight**2))[text]).astype(np.float32)
+    example, term, weight = flat(sets)
+    index = toxicity.ExampleIndex(example, term, weight, examples, terms)
+    full = np.zeros((examples, terms))
+    full[example, term] = weight
+    passed = 0
+    for low in range(0, 400, 8):
+        text, word, own = flat(sets[low:low + 8])
+        queries = np.zeros((8, terms))
+        queries[text, word] = own
+        want = queries @ full.T
+        got = index.cosines(text, word, own, 8, 5)
+        best = np.sort(want, axis=1)[:, -5]
+        near = want >= best[:, None]
+        assert np.allclose(got[near], want[near], atol=2e-5) and (got <= want + 2e-5).all()
+        passed += (got == 0).mean()
+    # Most blocks share no heavy word with the texts.
+    assert passed > 25
+
+
 def test_near_copy_of_a_toxic_text_with_few_labels(spark):
     # The toxic texts are made up for the test and share no word that marks them.
     rows = [(i, prose(i, 25) + f" own{i} only{i} here{i} said{i}", int(i % 4 == 0)) for i in range(24)]
