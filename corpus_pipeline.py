@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm import decontaminate, pieces, repeats, similar, toxicity
+from batchlens.llm.documents import free_name
 from batchlens.sources.tables import TableFolder, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, judged by the labelled ones among them."""
     model = toxicity.learn(docs, TableFolder(spark, data_dir).table("labels"))
-    return toxicity.score_documents(docs, model).filter("score < 0.5").select(docs.columns)
+    score, evidence = free_name(docs, "toxicity"), free_name(docs, "toxicity_evidence")
+    scored = toxicity.score_documents(docs, model, score=score, evidence=evidence)
+    return scored.filter(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,8 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have. One that has nothing left goes."""
-    left = repeats.remove_repeats(docs)
-    emptied = (F.size("removed") > 0) & (F.trim("text") == "")
+    removed = free_name(docs, "removed_spans")
+    left = repeats.remove_repeats(docs, removed=removed)
+    emptied = (F.size(removed) > 0) & (F.trim("text") == "")
     return _with_length(left.filter(~F.coalesce(emptied, F.lit(False)))).select(docs.columns)
 
 
