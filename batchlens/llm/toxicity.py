@@ -13,6 +13,7 @@ in a dense table, so that one matrix product serves many texts; the others have
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +43,7 @@ ROUNDING = 1e-4
 ROWS = 64
 # Tasks that judge the examples, and bytes of the index in one row.
 JUDGES = 32
-CHUNK = 1 << 24
+CHUNK = 1 << 22
 
 
 class ExampleIndex:
@@ -59,15 +60,15 @@ class ExampleIndex:
         self.dense_top = np.maximum.reduceat(self.dense, self.heads, axis=1)
         rest = np.flatnonzero(~common[term])
         rest = rest[np.lexsort((example[rest], term[rest]))]
-        self.postings = self._by_term(term[rest], terms), example[rest], weight[rest]
+        self.postings = self._by_term(term[rest], terms), example[rest].astype(np.int32), weight[rest]
         term, block, weight = term[rest], example[rest] // BLOCK, weight[rest]
         head = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
         top = np.maximum.reduceat(weight, head) if len(head) else weight
-        self.posting_tops = self._by_term(term[head], terms), block[head], top
+        self.posting_tops = self._by_term(term[head], terms), block[head].astype(np.int32), top
 
     @staticmethod
     def _by_term(term: np.ndarray, terms: int) -> np.ndarray:
-        return np.append(0, np.cumsum(np.bincount(term, minlength=terms)))
+        return np.append(0, np.cumsum(np.bincount(term, minlength=terms))).astype(np.int32)
 
     @staticmethod
     def _add(out: np.ndarray, lists: tuple, text: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
@@ -221,14 +222,22 @@ class Examples:
                 yield float((say * self.toxic[near]).sum() / say.sum()) if len(near) else -1.0, near, cosine
 
 
+def pack(value: object) -> bytes:
+    return zlib.compress(pickle.dumps(value, protocol=5), 1)
+
+
+def unpack(data: bytes) -> object:
+    return pickle.loads(zlib.decompress(data))
+
+
 class Packed:
-    """An object as bytes, which only becomes one again on the executors that receive it."""
+    """A packed object, which is only unpacked on the executors that receive it."""
 
     def __init__(self, data: bytes):
         self.data = data
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (self.data,)
+        return unpack, (self.data,)
 
 
 class Model:
@@ -301,15 +310,15 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
                            purpose="examples")
 
     def build(table: pa.Table) -> pa.Table:
-        data = pickle.dumps(Examples(table.sort_by("digest"), k), protocol=5)
+        data = pack(Examples(table.sort_by("digest"), k))
         cuts = range(0, len(data), CHUNK)
-        return pa.table({"part": pa.array(range(len(cuts)), pa.int32()),
-                         "data": pa.array([data[i:i + CHUNK] for i in cuts], pa.binary())})
+        return pa.table({"data": pa.array([data[i:i + CHUNK] for i in cuts], pa.binary())})
 
-    parts = examples.groupBy().applyInArrow(build, "part int, data binary").collect()
-    data = b"".join(bytes(part.data) for part in sorted(parts)) or pickle.dumps(Examples(examples.limit(0).toArrow(), k))
-    del parts
-    sent = docs.sparkSession.sparkContext.broadcast(Packed(data))
+    data = bytearray()
+    for part in examples.groupBy().applyInArrow(build, "data binary").toLocalIterator():
+        data += part.data
+    sent = docs.sparkSession.sparkContext.broadcast(Packed(bytes(data) or pack(Examples(examples.limit(0).toArrow(), k))))
+    del data
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
