@@ -183,9 +183,10 @@ def repeated_bits(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.
                                          names=["segment", "bits"])
 
     parts = (sets.mapInArrow(send, "segment int, size int, gaps binary")
-             .groupBy("segment").applyInArrow(mark, "segment int, bits binary").toArrow())
+             .groupBy("segment").applyInArrow(mark, "segment int, bits binary"))
     field = np.zeros((bits // size, size // 8), np.uint8)
-    for segment, own in zip(parts["segment"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+    # Stored first, as every partition is fetched by a job of its own.
+    for segment, own in materialize(parts, purpose="segments").coalesce(8).toLocalIterator():
         field[segment] = np.frombuffer(own, np.uint8)
     return field.ravel()
 

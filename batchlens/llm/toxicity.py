@@ -39,8 +39,9 @@ SURE = 2.0
 # Examples that share largest weights, and what sums may be off by.
 BLOCK = 64
 ROUNDING = 1e-4
-# Texts compared at once.
+# Texts compared at once, and bytes of text split into words at once.
 ROWS = 64
+RUN_BYTES = 1 << 19
 # Tasks that judge the examples, and bytes of the index in one row.
 JUDGES = 32
 CHUNK = 1 << 22
@@ -353,7 +354,7 @@ def score_documents(docs: DataFrame, model: Model, text: str = "text", score: st
         examples = sent.value
         for batch in batches:
             own = batch.column(batch.num_columns - 1).to_numpy()
-            for row, texts in slices(batch.column(at)):
+            for row, texts in slices(batch.column(at), RUN_BYTES):
                 n = len(texts)
                 found = list(examples.votes(*_terms(texts), own[row:row + n]))
                 vote = np.array([v for v, _, _ in found])
