@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+# 0001-01-01 and the day after 9999-12-31.
+FIRST_DATE_MS, END_DATE_MS = -62_135_596_800_000, 253_402_300_800_000
 MS_PER_HOUR = 3_600_000
 
 
@@ -47,6 +49,13 @@ def utc_month(epoch_ms: Column | str = "first_time_abs") -> Column:
     return F.month(F.date_from_unix_date(days))
 
 
+def utc_date(epoch_ms: Column | str = "first_time_abs") -> Column:
+    """UTC date of a time in epoch milliseconds, or null outside of the years 1 to 9999."""
+    ms = _col(epoch_ms)
+    known = (ms >= FIRST_DATE_MS) & (ms < END_DATE_MS)
+    return F.when(known, F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int")))
+
+
 def utc_hour_start(epoch_ms: Column | str = "first_time_abs") -> Column:
     """Start of the UTC hour holding a time in epoch milliseconds, as a timestamp."""
     hour_ms = F.floor(_col(epoch_ms) / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR)

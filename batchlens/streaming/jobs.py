@@ -1,4 +1,4 @@
-"""Streaming jobs: airport traffic, client connections, follower counts, word counts.
+"""Streaming jobs: airport traffic, client connections and daily usage, follower counts, word counts.
 
 Each ``run_*`` function starts a query over a file stream and returns its
 ``StreamingQuery``; each ``streaming_*`` function processes everything available in
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from batchlens.functions.columns import utc_date
 from batchlens.operators.graph import is_valid_edge
 from batchlens.operators.text import tokens
 from batchlens.session import work_dir
+from batchlens.streaming.merged import MERGE_EVERY, MergedTable
 from batchlens.streaming.upsert import read_upserts, upsert_batch
 
 
@@ -135,3 +137,40 @@ def streaming_word_count(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "streaming_word_count")
     _wait(run_word_count(_table_stream(spark, data_dir, "corpus_lines", max_files_per_trigger), out))
     return read_upserts(spark, f"{out}/table", ["word"], "word string, n bigint")
+
+
+CLIENT_USAGE = "ip_c string, day date, connections bigint, bytes_sent bigint, bytes_received bigint"
+
+
+def client_usage_table(spark: SparkSession, out_dir: str, merge_every: int = MERGE_EVERY) -> MergedTable:
+    """The result table of ``run_client_usage``, to read at any time, also while the stream runs."""
+    return MergedTable(spark, f"{out_dir}/table", ["ip_c", "day"], CLIENT_USAGE, merge_every)
+
+
+def run_client_usage(flows: DataFrame, table: MergedTable, out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep connections and bytes per client and UTC day. A row counts on its own day however late it
+    arrives, so the totals of all days stay in the state store, on disk."""
+    counts = flows.groupBy("ip_c", utc_date("first_time_abs").alias("day")).agg(
+        F.count(F.lit(1)).alias("connections"), F.sum("data_bytes_c").alias("bytes_sent"),
+        F.sum("data_bytes_s").alias("bytes_received"))
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/checkpoint/client_usage")
+              .foreachBatch(table.upsert))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def streaming_client_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the flow table to completion and return each client's daily traffic."""
+    out = _out(spark, out_dir, "streaming_client_usage")
+    table = client_usage_table(spark, out)
+    _wait(run_client_usage(_table_stream(spark, data_dir, "tcp_flows", max_files_per_trigger), table, out))
+    table.wait()
+    return table.read()
+
+
+CLIENT_USAGE_SQL = """
+SELECT ip_c, CASE WHEN first_time_abs >= -62135596800000 AND first_time_abs < 253402300800000
+                  THEN DATE '1970-01-01' + CAST(floor(first_time_abs / 86400000) AS INT) END AS day,
+       count(*) AS connections, CAST(sum(data_bytes_c) AS BIGINT) AS bytes_sent, CAST(sum(data_bytes_s) AS BIGINT) AS bytes_received
+FROM tcp_flows GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from batchlens.plans import flights, flows, graph, text
+from batchlens.streaming import jobs as streaming
 
 TABLES = ["airline_ontime", "tcp_flows", "corpus_lines", "stop_list", "follow_edges"]
 
@@ -60,6 +61,7 @@ CHECKS = [
     (flows.server_distinct_clients, flows.SERVER_DISTINCT_CLIENTS_SQL),
     (flows.domain_traffic, flows.DOMAIN_TRAFFIC_SQL),
     (flows.hourly_connections, flows.HOURLY_CONNECTIONS_SQL),
+    (streaming.streaming_client_usage, streaming.CLIENT_USAGE_SQL),
     (graph.edges_valid, graph.EDGES_VALID_SQL),
     (graph.edges_rejected, graph.EDGES_REJECTED_SQL),
     (graph.follower_counts, graph.FOLLOWER_COUNTS_SQL),
