@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.lookup import (block_texts, block_totals, corpus_totals, count_shards, marked,
+from batchlens.llm.lookup import (BitField, block_texts, block_totals, corpus_totals, count_shards, marked,
                                   repeated_bits, text_blocks, with_totals)
 from batchlens.llm.words import text_bytes, window_hashes
 from batchlens.sources.tables import TableFolder
@@ -57,7 +57,7 @@ def _windows(data: np.ndarray, bounds: np.ndarray, threshold: int, sample: int)
     return start, least[start]
 
 
-def repeated_samples(blocks: DataFrame, threshold: int, sample: int, bits: int = FILTER_BITS) -> np.ndarray:
+def repeated_samples(blocks: DataFrame, threshold: int, sample: int, bits: int = FILTER_BITS) -> BitField:
     """A bit field that marks the samples standing at two or more places."""
     reach = threshold - sample + 1
 

@@ -150,7 +150,24 @@ def block_totals(batch: pa.RecordBatch, row: int, value: np.ndarray, shards: int
     return np.concatenate([*parts, np.zeros(0, np.int64)])
 
 
-def repeated_bits(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> np.ndarray:
+class BitField:
+    """Packed segments of a bit field. Broadcast, it arrives as one array of bytes; the driver never holds that."""
+
+    def __init__(self, segments: list[tuple[int, bytes]], bits: int, size: int):
+        self.parts = segments, bits, size
+
+    def __reduce__(self) -> tuple:
+        return join_segments, self.parts
+
+
+def join_segments(segments: list[tuple[int, bytes]], bits: int, size: int) -> np.ndarray:
+    field = np.zeros((bits // size, size // 8), np.uint8)
+    for segment, data in segments:
+        field[segment] = np.frombuffer(pa.decompress(data, size // 8, "zstd"), np.uint8)
+    return field.ravel()
+
+
+def repeated_bits(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> BitField:
     """A bit field of fixed size that marks every 64-bit value that ``find`` gives twice or more.
 
     Values that share a bit are marked as well, so an unmarked value is unique for certain and a marked
@@ -179,16 +196,12 @@ def repeated_bits(sets: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.
             own = np.bincount(np.concatenate(lists), minlength=size)
             count = np.minimum(count + np.minimum(own, 2), 2).astype(np.uint8)
             segment = batch.column("segment").slice(0, 1)
-        yield pa.RecordBatch.from_arrays([segment, pa.array([np.packbits(count > 1).tobytes()], pa.binary())],
+        yield pa.RecordBatch.from_arrays([segment, pa.array([_pack(np.packbits(count > 1))], pa.binary())],
                                          names=["segment", "bits"])
 
     parts = (sets.mapInArrow(send, "segment int, size int, gaps binary")
              .groupBy("segment").applyInArrow(mark, "segment int, bits binary"))
-    field = np.zeros((bits // size, size // 8), np.uint8)
-    # Stored first, as every partition is fetched by a job of its own.
-    for segment, own in materialize(parts, purpose="segments").coalesce(8).toLocalIterator():
-        field[segment] = np.frombuffer(own, np.uint8)
-    return field.ravel()
+    return BitField([(segment, bytes(data)) for segment, data in parts.collect()], bits, size)
 
 
 def marked(field: np.ndarray, value: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.documents import document_key, free_name
-from batchlens.llm.lookup import marked, repeated_bits
+from batchlens.llm.lookup import BitField, marked, repeated_bits
 from batchlens.llm.words import NON_SPACE, mix, shingles, slices, split_words
 from batchlens.operators.graph import connected_components
 from batchlens.sources.tables import TableFolder, materialize
@@ -68,7 +68,7 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray
     return value[order], (len(value) - order).astype(np.int64)
 
 
-def shingle_order(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_order(docs: DataFrame, text: str, size: int) -> tuple[BitField, np.ndarray, np.ndarray]:
     """What orders all shingles: a bit field of those that may repeat, and ``frequent_shingles``.
 
     Shingles known to be unique come first. A document with enough of them has no other shingle in its

@@ -227,14 +227,14 @@ def pack(value: object) -> bytes:
     return zlib.compress(pickle.dumps(value, protocol=5), 1)
 
 
-def unpack(data: bytes) -> object:
+def unpack(data: bytes | bytearray) -> object:
     return pickle.loads(zlib.decompress(data))
 
 
 class Packed:
     """A packed object, which is only unpacked on the executors that receive it."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes | bytearray):
         self.data = data
 
     def __reduce__(self) -> tuple:
@@ -318,7 +318,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
     data = bytearray()
     for part in examples.groupBy().applyInArrow(build, "data binary").toLocalIterator():
         data += part.data
-    sent = docs.sparkSession.sparkContext.broadcast(Packed(bytes(data) or pack(Examples(examples.limit(0).toArrow(), k))))
+    sent = docs.sparkSession.sparkContext.broadcast(Packed(data or pack(Examples(examples.limit(0).toArrow(), k))))
     del data
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
