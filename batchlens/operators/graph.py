@@ -240,3 +240,39 @@ def follow_suggestions(edges: DataFrame, k: int = 10, hub: int = HUB_FOLLOWERS)
                .filter("known = 0"))
     return (top_k_per_group(counted, ["user_id"], "via", ["account"], k, rank_col="rank")
             .select("user_id", "rank", "account", "via"))
+
+
+# Links of one user that a task pairs with one another.
+CIRCLE_PART = 1_000
+
+
+def clustering(edges: DataFrame, part: int = CIRCLE_PART) -> DataFrame:
+    """The triangles around each user and the share of their contacts who are linked to each other:
+    ``user_id, contacts, triangles, clustering`` (null with one contact). The direction of edges,
+    repeats and self-follows don't matter.
+
+    Each triangle is found once, from its user with the fewest contacts. Only links towards users with more
+    contacts are paired, of which nobody has more than the square root of twice the number of links, so
+    even the most followed account has few. Longer lists are paired in parts.
+    """
+    e = valid_edges(edges).filter(F.col("id") != F.col("fr"))
+    links = materialize(e.select(F.least("id", "fr").alias("a"), F.greatest("id", "fr").alias("b")).distinct(),
+                        purpose="links")
+    contacts = (links.select(F.explode(F.array("a", "b")).alias("user_id")).groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("contacts")))
+    sized = (links.join(contacts.toDF("a", "n_a"), "a").join(contacts.toDF("b", "n_b"), "b"))
+    few, many = F.struct(F.col("n_a"), F.col("a").alias("user")), F.struct(F.col("n_b").alias("n_a"), F.col("b").alias("user"))
+    upward = materialize(sized.select(F.least(few, many)["user"].alias("x"), F.greatest(few, many)["user"].alias("y")),
+                         purpose="upward")
+    parts = upward.groupBy("x").agg(F.ceil(F.count(F.lit(1)) / part).alias("parts")).filter("parts > 1")
+    split = (upward.join(parts, "x", "left")
+             .withColumn("parts", F.coalesce("parts", F.lit(1).cast("long"))))
+    one = split.select("x", F.col("y").alias("a"), F.pmod(F.xxhash64("y"), "parts").alias("part"))
+    other = split.select("x", F.col("y").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    closed = one.join(other, ["x", "part"]).filter("a < b").join(links, ["a", "b"], "left_semi")
+    around = (closed.select(F.explode(F.array("x", "a", "b")).alias("user_id")).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("triangles")))
+    pairs = F.col("contacts") * (F.col("contacts") - 1) / 2
+    return (contacts.join(around, "user_id", "left")
+            .select("user_id", "contacts", F.coalesce("triangles", F.lit(0).cast("long")).alias("triangles"))
+            .withColumn("clustering", F.try_divide(F.col("triangles"), pairs)))

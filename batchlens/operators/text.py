@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.tokenize import tokenize, with_token_frequencies
 from batchlens.operators.relational import broadcast_if_small, estimated_distinct, top_k_per_group
+from batchlens.sources.tables import materialize
 from batchlens.sources.text import word_list
 
 Rule = str | Callable[[Column | str], Column]
@@ -145,6 +146,14 @@ def cooccurrence_pairs(lines: DataFrame, rule: Rule = "nonword", stop: DataFrame
     with an empty diagonal. With ``stop`` (a ``word`` set), stop words are removed
     from every line before pairing.
     """
+    upper = _unordered_pairs(lines, rule, stop, chunk_size, line_col)
+    return upper.select(F.inline(F.array(
+        F.struct(F.col("x").alias("word"), F.col("y").alias("neighbor"), "n"),
+        F.struct(F.col("y").alias("word"), F.col("x").alias("neighbor"), "n"))))
+
+
+def _unordered_pairs(lines: DataFrame, rule: Rule, stop: DataFrame | None, chunk_size: int, line_col: str) -> DataFrame:
+    """``cooccurrence_pairs`` with one row for both orders of a pair: ``x, y, n`` with ``x < y``."""
     if stop is None:
         lines = lines.select(F.col(line_col).alias("line"), F.lit(1).alias("copies"))
     else:
@@ -152,14 +161,11 @@ def cooccurrence_pairs(lines: DataFrame, rule: Rule = "nonword", stop: DataFrame
     rows = _chunk_words(_line_chunks(lines, rule, chunk_size), rule, chunk_size)
     left = rows.select("copies", "right", _explode("left", "a")).filter(F.col("a").isNotNull())
     # Each unordered pair is formed once, from its smaller word, and summed; the
-    # symmetric matrix is then mirrored, which halves the rows that are shuffled.
-    upper = (left.select("copies", "a", _explode("right", "b"))
-             .filter(F.col("b").isNotNull() & (F.col("b.word") > F.col("a.word")))
-             .groupBy(F.col("a.word").alias("x"), F.col("b.word").alias("y"))
-             .agg(F.sum(F.col("copies") * F.col("a.tf").cast("long") * F.col("b.tf")).alias("n")))
-    return upper.select(F.inline(F.array(
-        F.struct(F.col("x").alias("word"), F.col("y").alias("neighbor"), "n"),
-        F.struct(F.col("y").alias("word"), F.col("x").alias("neighbor"), "n"))))
+    # symmetric matrix is mirrored later, which halves the rows that are shuffled.
+    return (left.select("copies", "a", _explode("right", "b"))
+            .filter(F.col("b").isNotNull() & (F.col("b.word") > F.col("a.word")))
+            .groupBy(F.col("a.word").alias("x"), F.col("b.word").alias("y"))
+            .agg(F.sum(F.col("copies") * F.col("a.tf").cast("long") * F.col("b.tf")).alias("n")))
 
 
 def cooccurrence_marginals(lines: DataFrame, rule: Rule = "nonword", line_col: str = "line") -> DataFrame:
@@ -296,3 +302,33 @@ def adjacent_pairs(lines: DataFrame, rule: Rule = "nonword", line_col: str = "li
             .select(F.col("pair.word").alias("word"), F.col("pair.next_word").alias("next_word"))
             .filter(F.col("next_word").isNotNull())
             .groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n")))
+
+
+def distinct_words(line: Column | str) -> Column:
+    """The different runs of ASCII letters, digits and underscore of a line."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.array_distinct(F.regexp_extract_all(line, F.lit("[A-Za-z0-9_]+"), 0))
+
+
+def word_associations(lines: DataFrame, least_lines: int = 5, least_score: float = 10.83,
+                      chunk_size: int = CHUNK_SIZE, line_col: str = "line") -> DataFrame:
+    """Pairs of words that share lines more often than chance, by Dunning's log-likelihood ratio:
+    ``word_a, word_b, lines_a, lines_b, lines_both, score``. A score of 10.83 has a chance of 0.1 %.
+
+    A pair can't share more lines than its rarer word has, so words of fewer than ``least_lines`` lines,
+    which are most of a vocabulary, leave the lines before pairs are formed.
+    """
+    counts = materialize(word_count(lines, distinct_words, line_col=line_col), purpose="word_lines")
+    whole = F.lit(float(lines.count()))
+    both = _unordered_pairs(lines, distinct_words, counts.filter(F.col("n") < least_lines), chunk_size, line_col)
+    pairs = (both.filter(F.col("n") >= least_lines).toDF("word_a", "word_b", "lines_both")
+             .join(counts.toDF("word_a", "lines_a"), "word_a").join(counts.toDF("word_b", "lines_b"), "word_b"))
+    a, b, ab = (F.col(c).cast("double") for c in ("lines_a", "lines_b", "lines_both"))
+
+    def cell(k: Column, row: Column, column: Column) -> Column:
+        return F.when(k > 0, k * F.log(k * whole / (row * column))).otherwise(0.0)
+
+    score = 2 * (cell(ab, a, b) + cell(a - ab, a, whole - b) + cell(b - ab, whole - a, b)
+                 + cell(whole - a - b + ab, whole - a, whole - b))
+    return (pairs.filter(ab * whole > a * b).withColumn("score", score).filter(F.col("score") >= least_score)
+            .select("word_a", "word_b", "lines_a", "lines_b", "lines_both", "score"))

@@ -111,3 +111,45 @@ def knock_on_delays(flights: DataFrame, late: int = 15) -> DataFrame:
                  F.sum("late_departures").alias("late_departures"),
                  F.sum(F.col("late_departures") * F.col("after")).alias("knock_on"))
             .withColumn("knock_on_share", F.when(F.col("late_departures") > 0, F.col("knock_on") / F.col("late_departures"))))
+
+
+def server_name(fqdn: Column | str = "fqdn") -> Column:
+    """A logged server name in lower case without blanks around it and without its closing dot, or null."""
+    fqdn = F.col(fqdn) if isinstance(fqdn, str) else fqdn
+    lowered = F.translate(fqdn, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.nullif(F.regexp_replace(F.trim(lowered), r"\.\z", ""), F.lit(""))
+
+
+def service_traffic(flows: DataFrame) -> DataFrame:
+    """Traffic for each server name: ``service, connections, inferred, clients, bytes_sent, bytes_received``.
+
+    A connection logged without a name takes the one last seen on its server, the smallest of several
+    seen at that moment; ``inferred`` counts these. A server's timeline is searched within slices, and one row
+    for each slice tells the next ones the name to begin with.
+    """
+    log = flows.select("ip_s", "ip_c", F.col("first_time_abs").alias("ms"), server_name().alias("name"),
+                       F.col("data_bytes_c").alias("sent"), F.col("data_bytes_s").alias("received"))
+    placed = F.col("ip_s").isNotNull() & F.coalesce(is_finite("ms"), F.lit(False))
+    named = F.col("name").isNotNull()
+    seen = (log.filter(placed & named).groupBy("ip_s", time_slice("ms").alias("slice"), "ms")
+            .agg(F.min("name").alias("seen")))
+    unnamed = log.filter(placed & ~named).withColumn("slice", time_slice("ms")).withColumn("asks", F.lit(True))
+    events = unnamed.unionByName(seen, allowMissingColumns=True)
+    # Each moment has one row with a name at most, and the frame ends with all rows of the moment.
+    until_now = (Window.partitionBy("ip_s", "slice").orderBy("ms")
+                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy("ip_s").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    begins = (events.groupBy("ip_s", "slice").agg(F.max(F.when(F.col("seen").isNotNull(), F.struct("ms", "seen"))).alias("last"))
+              .select("ip_s", "slice", F.last("last.seen", ignorenulls=True).over(earlier).alias("carried")))
+    answered = (events.withColumn("recent", F.last("seen", ignorenulls=True).over(until_now)).filter("asks")
+                .join(begins, ["ip_s", "slice"])
+                .select(F.coalesce("recent", "carried").alias("service"), "ip_c", "sent", "received"))
+    told = log.filter(named | ~placed).select(F.col("name").alias("service"), "ip_c", "sent", "received")
+    by_client = (told.withColumn("taken", F.lit(0))
+                 .unionByName(answered.withColumn("taken", F.col("service").isNotNull().cast("int")))
+                 .groupBy("service", "ip_c")
+                 .agg(F.count(F.lit(1)).alias("connections"), F.sum("taken").alias("inferred"),
+                      F.sum("sent").alias("sent"), F.sum("received").alias("received")))
+    return by_client.groupBy("service").agg(
+        F.sum("connections").alias("connections"), F.sum("inferred").alias("inferred"), F.count("ip_c").alias("clients"),
+        F.sum("sent").alias("bytes_sent"), F.sum("received").alias("bytes_received"))

@@ -15,6 +15,7 @@ from batchlens.operators import flights as ops
 from batchlens.operators import timelines
 from batchlens.operators.prediction import is_late, late_arrival_chance, learn_late_arrivals
 from batchlens.operators.relational import top_k
+from batchlens.operators.transfers import missed_transfers as count_missed_transfers
 from batchlens.plans.common import output_dir, store, tables
 from batchlens.session import work_dir
 from batchlens.sources.delimited import read_flights
@@ -425,3 +426,21 @@ FROM airline_ontime
 WHERE year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 31
   AND TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) IS NOT NULL
 """
+
+
+def missed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which airports delays and cancellations break passengers' transfers."""
+    return count_missed_transfers(_flights(spark, data_dir))
+
+
+MISSED_TRANSFERS_SQL = """
+WITH f AS (SELECT *, sdeptime - 40 * CAST(floor(sdeptime / 100) AS BIGINT) AS leaves,
+                  sarrtime - 40 * CAST(floor(sarrtime / 100) AS BIGINT) AS lands
+           FROM airline_ontime WHERE ocode IS NOT NULL AND dcode IS NOT NULL),
+     t AS (SELECT o.ocode AS airport, o.leaves - i.lands AS gap, o.depdelay - i.arrdelay AS shift
+           FROM f i JOIN f o ON i.year = o.year AND i.month = o.month AND i.day = o.day AND i.dcode = o.ocode
+           WHERE o.dcode <> i.ocode AND i.lands >= i.leaves AND o.lands IS NOT NULL AND o.leaves - i.lands BETWEEN 30 AND 180)
+SELECT airport, count(*) AS transfers, count(*) FILTER (shift IS NULL) AS not_flown, count(*) FILTER (gap + shift < 30) AS missed,
+       count(*) FILTER (shift IS NULL OR gap + shift < 30) / count(*) AS broken_share
+FROM t GROUP BY airport
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import flows as ops
-from batchlens.operators import timelines
+from batchlens.operators import quality, timelines
 from batchlens.plans.common import output_dir, store, tables
 from batchlens.sources.delimited import read_flows
 
@@ -209,3 +209,43 @@ SELECT p.ip_s, n.connections, CAST(held AS BIGINT) AS peak, ms AS peak_ms
 FROM p JOIN (SELECT ip_s, count(*) AS connections FROM c GROUP BY ip_s) n ON p.ip_s IS NOT DISTINCT FROM n.ip_s
 WHERE place = 1
 """
+
+
+def service_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per server name; connections without one take the name last seen on their server."""
+    return timelines.service_traffic(_flows(spark, data_dir))
+
+
+def server_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-trip times and retransmissions of each server and month, to find those that get worse."""
+    return quality.server_quality(_flows(spark, data_dir))
+
+
+SERVICE_TRAFFIC_SQL = """
+WITH f AS (SELECT row_number() OVER () AS r, ip_s, ip_c, data_bytes_c AS c, data_bytes_s AS s,
+                  CASE WHEN isfinite(first_time_abs) THEN first_time_abs END AS ms,
+                  nullif(regexp_replace(trim(lower(fqdn), ' '), '[.]$', ''), '') AS name FROM tcp_flows),
+     n AS (SELECT ip_s, ms, min(name) AS name FROM f
+           WHERE name IS NOT NULL AND ip_s IS NOT NULL AND ms IS NOT NULL GROUP BY ip_s, ms),
+     t AS (SELECT u.r, n.name FROM (SELECT * FROM f WHERE name IS NULL AND ms IS NOT NULL) u
+           ASOF JOIN n ON u.ip_s = n.ip_s AND u.ms >= n.ms)
+SELECT coalesce(f.name, t.name) AS service, count(*) AS connections, count(t.name) AS inferred,
+       count(DISTINCT ip_c) AS clients, CAST(sum(c) AS BIGINT) AS bytes_sent, CAST(sum(s) AS BIGINT) AS bytes_received
+FROM f LEFT JOIN t USING (r) GROUP BY 1
+"""
+SERVER_QUALITY_REPORT_SQL = """
+WITH f AS (SELECT *, CAST(date_trunc('month', make_timestamp(CAST(floor(first_time_abs / 1000) AS BIGINT) * 1000000)) AS DATE) AS month
+           FROM tcp_flows WHERE first_time_abs >= -62135596800000 AND first_time_abs < 253402300800000),
+     g AS (SELECT ip_s, month, count(*) AS connections,
+                  sum(rexmit_pkts_s) FILTER (data_pkts_s IS NOT NULL) / nullif(sum(data_pkts_s) FILTER (rexmit_pkts_s IS NOT NULL), 0)
+                  AS resent_share
+           FROM f GROUP BY ip_s, month),
+     v AS (SELECT ip_s, month, average_rtt_c AS rtt, row_number() OVER (PARTITION BY ip_s, month ORDER BY average_rtt_c) AS place,
+                  count(*) OVER (PARTITION BY ip_s, month) AS n
+           FROM f WHERE rtt_count_c > 0 AND isfinite(average_rtt_c)),
+     q AS (SELECT ip_s, month, min(rtt) FILTER (place * 100 >= n * 50) AS median_rtt, min(rtt) FILTER (place * 100 >= n * 95) AS p95_rtt
+           FROM v GROUP BY ip_s, month),
+     m AS (SELECT g.*, median_rtt, p95_rtt FROM g LEFT JOIN q ON g.ip_s IS NOT DISTINCT FROM q.ip_s AND g.month = q.month)
+SELECT m.ip_s, m.month, m.connections, m.median_rtt, m.p95_rtt, m.resent_share, m.p95_rtt / nullif(b.p95_rtt, 0) AS p95_change
+FROM m LEFT JOIN m b ON m.ip_s IS NOT DISTINCT FROM b.ip_s AND b.month = m.month - INTERVAL 1 MONTH
+"""

@@ -145,3 +145,20 @@ WITH e AS (SELECT DISTINCT fr, id FROM follow_edges WHERE fr IS NOT NULL AND id
            FROM p WHERE NOT EXISTS (SELECT 1 FROM e WHERE fr = user_id AND id = account))
 SELECT * FROM r WHERE rank <= 10
 """
+
+
+def follower_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely knit each user's circle is."""
+    return ops.clustering(_edges(spark, data_dir))
+
+
+FOLLOWER_CLUSTERING_SQL = """
+WITH l AS (SELECT DISTINCT id AS a, fr AS b FROM follow_edges WHERE id <> fr
+           UNION SELECT DISTINCT fr, id FROM follow_edges WHERE id <> fr),
+     c AS (SELECT a AS user_id, count(*) AS contacts FROM l GROUP BY a),
+     t AS (SELECT x.a AS user_id, count(*) AS triangles FROM l x JOIN l y ON x.a = y.a AND x.b < y.b
+           JOIN l z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT user_id, contacts, coalesce(triangles, 0) AS triangles,
+       CASE WHEN contacts > 1 THEN coalesce(triangles, 0) / (contacts * (contacts - 1) / 2) END AS clustering
+FROM c LEFT JOIN t USING (user_id)
+"""

@@ -9,6 +9,7 @@ Input is the ``corpus_lines`` table (``line_id, path, byte_offset, line``) and t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchlens.operators import search_index
 from batchlens.operators import text as ops
@@ -297,3 +298,50 @@ SELECT word, path, count(*) AS n, list_sort(list(DISTINCT byte_offset)) AS offse
 FROM (SELECT path, byte_offset, unnest(regexp_extract_all(line, '[A-Za-z0-9_]+')) AS word FROM corpus_lines)
 GROUP BY word, path
 """
+
+
+def word_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word pairs that share lines far more often than chance."""
+    return ops.word_associations(_corpus(spark, data_dir))
+
+
+def cooccurrence_job(lines: DataFrame, out_dir: str, files: int = PAIR_FILES) -> DataFrame:
+    """Build the co-occurrence matrix once and store it as ``pairs``, ``stripes`` and ``frequencies``, each in up
+    to ``files`` text files with all rows of a word in one; returns ``word, neighbor, n, frequency``."""
+    pairs = materialize(ops.cooccurrence_pairs(lines), f"{out_dir}/_pairs")
+    matrix = materialize(pairs.join(ops.cooccurrence_marginals(lines), "word").select(
+        "word", "neighbor", "n", (pairs["n"] / F.col("total")).alias("frequency")), f"{out_dir}/_result")
+    write_tsv(matrix.select("word", "neighbor", "n"), f"{out_dir}/pairs", num_files=files, key=["word"])
+    write_tsv(matrix.select("word", "neighbor", "frequency"), f"{out_dir}/frequencies", num_files=files, key=["word"])
+    stripes = ops.stripes_from_pairs(matrix.select("word", "neighbor", "n").repartition(files, "word"))
+    write_lines(ops.stripe_lines(stripes), f"{out_dir}/stripes")
+    return matrix
+
+
+def cooccurrence_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int = PAIR_FILES) -> DataFrame:
+    """The co-occurrence matrix of the corpus table in three stored forms."""
+    return cooccurrence_job(_corpus(spark, data_dir), output_dir(spark, out_dir, "cooccurrence"), files)
+
+
+def cooccurrence_from_files(spark: SparkSession, paths, out_dir: str, files: int = PAIR_FILES) -> DataFrame:
+    """The co-occurrence matrix of text files in three stored forms."""
+    return cooccurrence_job(read_lines(spark, paths), output_dir(spark, out_dir, "cooccurrence"), files)
+
+
+COOCCURRENCE_REPORT_SQL = f"""
+SELECT word, neighbor, n, n / sum(n) OVER (PARTITION BY word) AS frequency FROM ({COOCCURRENCE_PAIRS_SQL})
+"""
+WORD_ASSOCIATIONS_SQL = """
+WITH w AS (SELECT DISTINCT line_id, unnest(regexp_extract_all(line, '[A-Za-z0-9_]+')) AS word FROM corpus_lines),
+     c AS (SELECT word, count(*) AS n FROM w GROUP BY word),
+     p AS (SELECT a.word AS word_a, b.word AS word_b, count(*) AS both_n FROM w a JOIN w b ON a.line_id = b.line_id AND a.word < b.word
+           GROUP BY ALL HAVING count(*) >= 5),
+     t AS (SELECT word_a, word_b, x.n AS lines_a, y.n AS lines_b, both_n AS lines_both, total,
+                  [[both_n, x.n, y.n], [x.n - both_n, x.n, total - y.n], [y.n - both_n, total - x.n, y.n],
+                   [total - x.n - y.n + both_n, total - x.n, total - y.n]] AS cells
+           FROM p JOIN c x ON x.word = word_a JOIN c y ON y.word = word_b, (SELECT count(*) AS total FROM corpus_lines))
+SELECT word_a, word_b, lines_a, lines_b, lines_both, score
+FROM (SELECT *, 2 * list_sum(list_transform(cells, lambda k: CASE WHEN k[1] > 0
+             THEN k[1] * ln(k[1] * total / (k[2]::DOUBLE * k[3])) ELSE 0 END)) AS score FROM t)
+WHERE lines_both * total > lines_a * lines_b AND score >= 10.83
+"""

@@ -47,6 +47,10 @@ CHECKS = [
     (flights.carrier_monthly_share, flights.CARRIER_MONTHLY_SHARE_SQL),
     (flights.knock_on_delays, flights.KNOCK_ON_DELAYS_SQL),
     (flights.disruption_causes, flights.DISRUPTION_CAUSES_SQL),
+    (flights.missed_transfers, flights.MISSED_TRANSFERS_SQL),
+    (flows.service_traffic, flows.SERVICE_TRAFFIC_SQL),
+    (flows.server_quality_report, flows.SERVER_QUALITY_REPORT_SQL),
+    (graph.follower_clustering, graph.FOLLOWER_CLUSTERING_SQL),
     (flows.client_sessions, flows.CLIENT_SESSIONS_SQL),
     (flows.server_peak_connections, flows.SERVER_PEAK_CONNECTIONS_SQL),
     (flows.client_connection_counts, flows.CLIENT_CONNECTION_COUNTS_SQL),
@@ -94,6 +98,8 @@ PAIR_CHECKS = [
     (text.cooccurrence_stripes, text.COOCCURRENCE_STRIPES_SQL),
     (text.write_stripes_tsv, text.WRITE_STRIPES_TSV_SQL),
     (text.partition_sorted_pairs, text.PARTITION_SORTED_PAIRS_SQL),
+    (text.cooccurrence_report, text.COOCCURRENCE_REPORT_SQL),
+    (text.word_associations, text.WORD_ASSOCIATIONS_SQL),
 ]
 
 
