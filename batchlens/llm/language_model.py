@@ -62,28 +62,19 @@ def walk(counts: np.ndarray, first: np.ndarray, size: int, kinds: int) -> np.nda
     the probability (count + PRIOR * p) / (context + PRIOR), where ``p`` is that with one word less; for
     an unseen n-gram this is the failure arc's weight times ``p``.
     """
-    order, texts = len(counts), len(first) - 1
-    length = np.diff(first)
-    by_length = np.argsort(-length, kind="stable")
-    alive = np.searchsorted(-length[by_length], -np.arange(1, length.max(initial=0) + 1), side="right")
-    context = np.zeros(texts, np.int64)
-    score = np.zeros(texts)
-    for step, n in enumerate(alive.tolist()):
-        text = by_length[:n]
-        at = first[text] + step
-        chance = (counts[0, at] + ADDED) / (size + ADDED * (kinds + 1))
-        for k in range(1, order):
-            held = context[text] >= k
-            seen = counts[k - 1, np.maximum(at - 1, 0)]
-            chance = np.where(held, (counts[k, at] + PRIOR * chance) / (seen + PRIOR), chance)
-        score[text] += np.log10(chance)
-        # The next state is the longest n-gram that ends here and was seen.
-        reached = np.zeros(n, np.int64)
-        for k in range(1, order):
-            longer = (counts[k - 1, at] > 0) & (reached == k - 1) & (step >= k - 1)
-            reached[longer] = k
-        context[text] = reached
-    return score
+    order, tokens = counts.shape
+    place = np.arange(tokens) - np.repeat(first[:-1], np.diff(first))
+    # The state after a token is the longest n-gram that ends there and was seen. Its counts tell it, so all
+    # states of a block are known at once, and each token is read in the state before it.
+    state = np.zeros(tokens, np.int64)
+    for k in range(1, order):
+        state[(counts[k - 1] > 0) & (state == k - 1) & (place >= k - 1)] = k
+    context = np.where(place > 0, np.roll(state, 1), 0)
+    chance = (counts[0] + ADDED) / (size + ADDED * (kinds + 1))
+    for k in range(1, order):
+        longer = (counts[k] + PRIOR * chance) / (np.roll(counts[k - 1], 1) + PRIOR)
+        chance = np.where(context >= k, longer, chance)
+    return np.add.reduceat(np.log10(chance), first[:-1])
 
 
 def score_texts(docs: DataFrame, learn: Callable[[Column], Column], order: int = ORDER, doc_id: str = "doc_id",

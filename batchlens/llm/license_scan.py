@@ -4,7 +4,8 @@ Every run of ``k`` words of a text is looked up among the runs of the notice tem
 match votes for the offset between the text's and the template's position: the words of a
 copied notice all vote for one offset, its diagonal. An inserted or dropped word moves the
 rest to a diagonal nearby, so neighbouring diagonals are merged. A merged span counts when
-it holds enough of its template.
+it holds enough of its template, by share or by length. Licences borrow from one another, so a
+span within that of another notice is taken as a part of it.
 """
 
 from __future__ import annotations
@@ -15,29 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.llm.documents import document_key, lower_ascii
+from batchlens.llm.license_texts import NOTICES
 from batchlens.sources.tables import TableFolder
 
 # Phrases that name a licence outright, with the label each stands for.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Notices as projects and pages carry them, by label.
-NOTICES = [
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-            "and associated documentation files, to deal in the Software without restriction"),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
-    ("apache", "you may not use this file except in compliance with the License. "
-               "You may obtain a copy of the License at"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License "
-            "as published by the Free Software Foundation"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, "
-            "are permitted provided that the following conditions are met"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-]
-
 
 def license_words(text: Column) -> Column:
     """Lower-cased words: runs of ASCII letters, digits and non-ASCII characters."""
@@ -74,13 +58,15 @@ def template_runs(spark: SparkSession, notices: Sequence[tuple[str, str]], k: in
             .select("notice", "label", F.size("grams").alias("runs"), F.posexplode("grams").alias("at", "run")))
 
 
-def find_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, k: int = 4,
-                 max_shift: int = 3, min_coverage: float = 0.6, doc_id: str = "doc_id",
+def find_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, k: int = 3,
+                 max_shift: int = 3, min_coverage: float = 0.6, min_runs: int = 30, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """Spans of texts that hold at least ``min_coverage`` of a notice's word runs.
+    """Spans of texts that hold at least ``min_coverage`` of a notice's runs of ``k`` words, or
+    ``min_runs`` of them, which is enough of a long notice.
 
     Columns: ``doc`` (see ``document_key``), ``label, notice, first_word, last_word,
-    coverage``. Diagonals up to ``max_shift`` words apart are one span. Null and empty texts
+    coverage``. Diagonals up to ``max_shift`` words apart are one span. Of notices that fit the same
+    span, the one with the largest coverage counts. Null and empty texts
     and texts of fewer than ``k`` words have none; notices need at least ``k`` words.
     """
     runs = (docs.select(document_key(doc_id, text).alias("doc"), license_words(F.col(text)).alias("words"))
@@ -94,13 +80,17 @@ def find_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
              .agg(F.collect_set("at").alias("met"), F.min("place").alias("low"), F.max("place").alias("high")))
     line = Window.partitionBy("doc", "notice").orderBy("diagonal")
     far = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(line) > max_shift, F.lit(False))
-    return (votes.withColumn("far", far.cast("int"))
-            .withColumn("span", F.sum("far").over(line))
-            .groupBy("doc", "notice", "label", "runs", "span")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("met")))).alias("met"),
-                 F.min("low").alias("first_word"), (F.max("high") + k - 1).alias("last_word"))
-            .withColumn("coverage", F.col("met") / F.col("runs"))
-            .filter(F.col("coverage") >= min_coverage)
+    spans = (votes.withColumn("far", far.cast("int"))
+             .withColumn("span", F.sum("far").over(line))
+             .groupBy("doc", "notice", "label", "runs", "span")
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("met")))).alias("met"),
+                  F.min("low").alias("first_word"), (F.max("high") + k - 1).alias("last_word"))
+             .withColumn("coverage", F.col("met") / F.col("runs"))
+             .filter((F.col("coverage") >= min_coverage) | (F.col("met") >= min_runs)))
+    longest_first = (Window.partitionBy("doc").orderBy("first_word", F.desc("last_word"), F.desc("coverage"), "notice")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.coalesce(F.max("last_word").over(longest_first), F.lit(-1))
+    return (spans.withColumn("reached", reached).filter("last_word > reached")
             .select("doc", "label", "notice", "first_word", "last_word", "coverage"))
 
 

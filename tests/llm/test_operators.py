@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from batchlens.llm import (decontaminate, language_model, license_scan, long_repeats, neighbours, pieces, repeats,
                            similar, toxicity, url_filter)
@@ -153,6 +154,31 @@ def test_probabilities_of_next_words_sum_to_one():
     assert total == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_follow_the_automaton_token_by_token(docs, order):
+    texts = [[*lowered(t, r"[^\x20\x09-\x0D]+"), None] for _, t in TEXTS]
+    learned = [i is not None and i % 3 != 0 for i, _ in TEXTS]
+    seen = Counter(tuple(ws[k - n:k]) for ws, used in zip(texts, learned, strict=True) if used
+                   for n in range(1, order + 1) for k in range(n, len(ws) + 1))
+    size, kinds = sum(c for g, c in seen.items() if len(g) == 1), sum(len(g) == 1 for g in seen)
+
+    def score(ws):
+        total, state = 0.0, ()
+        for w in ws:
+            chance = (seen[w,] + 0.1) / (size + 0.1 * (kinds + 1))
+            for k in range(1, len(state) + 1):
+                held = state[len(state) - k:]
+                chance = (seen[*held, w] + language_model.PRIOR * chance) / (seen[held] + language_model.PRIOR)
+            total += math.log10(chance)
+            state = (*state, w)[-(order - 1):]
+            while state and not all(seen[state[n:]] for n in range(len(state))):
+                state = state[1:]
+        return total
+
+    got = language_model.score_texts(docs, lambda i: i % 3 != 0, order=order).collect()
+    assert sorted(r.score for r in got) == pytest.approx(sorted(map(score, texts)))
+
+
 def test_base_scores(docs):
     tokens = [lowered(t, r"[^\x20\x09-\x0D]+") + [None] for _, t in TEXTS]
     seen = Counter(w for ws in tokens for w in ws)
@@ -206,6 +232,19 @@ def test_license_notices(spark):
     assert (got[3].n_words, got[3].labels, got[3].first_word, got[4].n_words) == (0, "", None, 0)
 
 
+def test_edited_and_partial_notices_keep_their_labels(spark):
+    rows = [(label, "Our own words first. " + " ".join(w for n, w in enumerate(text.split()) if n % 23 != 11) + " and after it")
+            for label, text in license_scan.NOTICES]
+    mit = dict(license_scan.NOTICES)["mit"]
+    rows += [("mit", mit[mit.index("The software is provided"):]), ("cc-by-nc", "Licensed under CC BY-NC 3.0"),
+             ("mit,mpl", mit + " " + dict(license_scan.NOTICES)["mpl"]),
+             ("", "The software is provided to any person who wants to use it, and the author of this work may not be used.")]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id int, text string")
+    found = {r.doc_id: r.labels for r in license_scan.find_notices(frame).groupBy("doc.id").agg(
+        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels")).toDF("doc_id", "labels").collect()}
+    assert [found.get(i, "") for i in range(len(rows))] == [label for label, _ in rows]
+
+
 def test_urls(spark):
     urls = ["http://a.example.org/es/1", "HTTP://X.ORG/a?b", "http://x.org", None, "no scheme", "https://b.com/de/3#x",
             "http://b.com/en/2", "http://notexample.org/es/"]
