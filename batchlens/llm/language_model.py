@@ -24,7 +24,7 @@ from batchlens.llm.lookup import (CLASSES, block_texts, block_totals, corpus_tot
 from batchlens.llm.words import NON_SPACE, mix, split_words
 from batchlens.sources.tables import TableFolder
 
-ORDER = 2
+ORDER = 3
 # Words' worth of belief in the shorter context, and the count added to every single word.
 PRIOR = 20.0
 ADDED = 0.1
