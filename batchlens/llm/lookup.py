@@ -31,13 +31,16 @@ SEGMENT_BITS = 1 << 21
 
 
 def _pack(array: np.ndarray, level: int = 1) -> bytes:
-    return pa.Codec("zstd", compression_level=level).compress(np.ascontiguousarray(array).tobytes(), asbytes=True)
+    """Compressed values, all first bytes before all second bytes and so on: bytes of one rank are alike."""
+    planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
+    return pa.Codec("zstd", compression_level=level).compress(planes.tobytes(), asbytes=True)
 
 
 def _unpack(data: pa.Scalar, size: int, dtype) -> np.ndarray:
     """``size`` values of the type; ``data`` is what ``_pack`` gave."""
-    raw = pa.decompress(data.as_buffer(), size * np.dtype(dtype).itemsize, "zstd")
-    return np.frombuffer(raw, dtype, size)
+    width = np.dtype(dtype).itemsize
+    raw = pa.decompress(data.as_buffer(), size * width, "zstd")
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, size).T).view(dtype).ravel()
 
 
 def text_blocks(docs: DataFrame, doc_id: str, text: str, size: int = BLOCK_BYTES) -> DataFrame:
