@@ -281,11 +281,11 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001, rule: Rule = "nonword"
                   line_col: str = "line") -> DataFrame:
     """Tokens holding at least ``share`` of all token occurrences: ``word, est_n``.
 
-    Counts are aggregated with partial sums before the shuffle; the total is one
-    global aggregate. The reported counts are exact.
+    The counts are stored, so the text is split into tokens once and the total is a sum
+    over distinct tokens. The reported counts are exact.
     """
-    counts = word_count(lines, rule, line_col=line_col)
-    total = tokens(lines, rule, line_col).agg(F.count(F.lit(1))).first()[0]
+    counts = materialize(word_count(lines, rule, line_col=line_col), purpose="word_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
     # Exact decimal threshold, so a count equal to share * total is never lost to rounding.
     threshold = Decimal(str(share)) * total
     return counts.filter(F.col("n") >= F.lit(threshold)).select(
