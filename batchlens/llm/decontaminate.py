@@ -8,7 +8,7 @@ of the other words, shifted by their offset in the window, confirm or refute the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,24 +35,25 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     ``ids``, the documents' ``lengths`` in words, the sorted distinct ``words`` as hashes, where
     each word's list ``ends``, and the ``places`` of all lists. Null texts have no words."""
     id_type = docs.schema[doc_id].dataType
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0)
-            for row, texts in slices(batch.column(1), BLOCK_BYTES):
-                found = split_words(texts, ALPHANUMERIC)
-                value = found.hashes().view(np.int64)
-                place = np.arange(len(value)) + GAP * found.text
-                order = np.argsort(value, kind="stable")
-                words, first = np.unique(value[order], return_index=True)
-                columns = [found.counts.astype(np.int32), words, np.append(first[1:], len(value))[:len(words)]
-                           .astype(np.int32), place[order].astype(np.int32)]
-                own = ids.slice(row, len(texts))
-                own = pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own)
-                yield pa.RecordBatch.from_arrays([own, *[pa.array([c]) for c in columns]],
-                                                 names=["ids", "lengths", "words", "ends", "places"])
-
-    return docs.select(doc_id, text).mapInArrow(build, f"ids array<{id_type.simpleString()}>, {INDEX}")
+    return docs.select(doc_id, text).mapInArrow(index_blocks, f"ids array<{id_type.simpleString()}>, {INDEX}")
+
+
+def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``build_index``, one at a time, for batches of ids and texts."""
+    for batch in batches:
+        ids = batch.column(0)
+        for row, texts in slices(batch.column(1), BLOCK_BYTES):
+            found = split_words(texts, ALPHANUMERIC)
+            value = found.hashes().view(np.int64)
+            place = np.arange(len(value)) + GAP * found.text
+            order = np.argsort(value, kind="stable")
+            words, first = np.unique(value[order], return_index=True)
+            columns = [found.counts.astype(np.int32), words, np.append(first[1:], len(value))[:len(words)]
+                       .astype(np.int32), place[order].astype(np.int32)]
+            own = ids.slice(row, len(texts))
+            own = pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own)
+            yield pa.RecordBatch.from_arrays([own, *[pa.array([c]) for c in columns]],
+                                             names=["ids", "lengths", "words", "ends", "places"])
 
 
 class Windows:
@@ -123,10 +124,16 @@ def search_index(index: DataFrame, items: pa.Table, window: int, slack: int, las
     Adds their matches to the column ``matches``, one array for each document of the block. The
     ``last`` of several searches gives one row per document instead: ``id, n_words, matches``.
     """
-    spark = index.sparkSession
-    asked = spark.sparkContext.broadcast((items["item_id"].combine_chunks(), Windows(items["text"], window)))
     match_type = index.schema["matches"].dataType.elementType.simpleString()
     id_type = index.schema["ids"].dataType.elementType.simpleString()
+    return index.mapInArrow(block_search(index.sparkSession, items, window, slack, last),
+                            f"id {id_type}, n_words long, matches {match_type}" if last else index.schema)
+
+
+def block_search(spark: SparkSession, items: pa.Table, window: int, slack: int,
+                 last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What ``search_index`` does to the rows of an index. Without a column ``matches`` there are none yet."""
+    asked = spark.sparkContext.broadcast((items["item_id"].combine_chunks(), Windows(items["text"], window)))
 
     def matches(lengths: np.ndarray, row: dict) -> pa.ListArray:
         ids, windows = asked.value
@@ -150,7 +157,7 @@ def search_index(index: DataFrame, items: pa.Table, window: int, slack: int, las
                 row = {name: batch.column(name)[at].values for name in batch.schema.names}
                 lengths = row["lengths"].to_numpy().astype(np.int64)
                 found = matches(lengths, row)
-                if row["matches"] is not None:
+                if row.get("matches") is not None:
                     before = row["matches"].to_pylist()
                     found = pa.array([x + y for x, y in zip(before, found.to_pylist(), strict=True)], found.type)
                 if last:
@@ -160,7 +167,7 @@ def search_index(index: DataFrame, items: pa.Table, window: int, slack: int, las
                     whole = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)
                     yield batch.slice(at, 1).set_column(batch.schema.get_field_index("matches"), "matches", whole)
 
-    return index.mapInArrow(search, f"id {id_type}, n_words long, matches {match_type}" if last else index.schema)
+    return search
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = 2,
@@ -175,15 +182,21 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     words. Items without an id match too, with a null id.
 
     The benchmark is read in pieces of about ``piece_bytes``, each sent to all tasks, so one of any
-    size fits: the stored index is searched once for each piece.
+    size fits: the stored index is searched once for each piece. With a single piece each block is
+    searched as soon as it is indexed, so a task holds one block and not all blocks of its files.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     pieces = 1 + size // piece_bytes
-    match = f"array<array<struct<item_id:{id_type},first_word:int,last_word:int,moved:boolean>>>"
+    match = f"array<struct<item_id:{id_type},first_word:int,last_word:int,moved:boolean>>"
+    if pieces == 1:
+        search = block_search(docs.sparkSession, items.toArrow(), window, slack, last=True)
+        return docs.select(doc_id, text).mapInArrow(
+            lambda batches: search(index_blocks(batches)),
+            f"id {docs.schema[doc_id].dataType.simpleString()}, n_words long, matches {match}")
     found = (materialize(build_index(docs, doc_id, text), purpose="postings")
-             .withColumn("matches", F.lit(None).cast(match)))
+             .withColumn("matches", F.lit(None).cast(f"array<{match}>")))
     for piece in range(pieces):
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(pieces)) == piece).toArrow()
         found = search_index(found, part, window, slack, last=piece == pieces - 1)

@@ -311,3 +311,11 @@ def test_empty_tables(spark, docs):
     assert license_scan.scan_licenses(none).count() == 0
     model = toxicity.learn(none, none.selectExpr("doc_id", "0 AS toxic"))
     assert toxicity.score_documents(docs, model).filter("score = 0").count() == len(TEXTS)
+
+
+def test_benchmark_search_stores_no_index(spark):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two three")], "item_id long, text string")
+    found = decontaminate.find_benchmark(docs, items)
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [m["item_id"] for m in found.first()["matches"]] == [7]
