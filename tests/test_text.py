@@ -228,3 +228,24 @@ def test_pair_reports_have_as_many_files_as_asked(spark, data_root, scratch):
         stored = job(spark, f"{data_root}/sf0.001", out, reducers=3)
         assert len(list(Path(out, "report").glob("part-*"))) == 3
         assert spark.read.text(f"{out}/report").count() == stored.count()
+
+
+def exchanges(df):
+    import re
+
+    return re.findall(r"Exchange hashpartitioning\((\w+)#", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_pairs_are_shuffled_as_packed_counts(spark):
+    assert exchanges(ops.cooccurrence_pairs(lines_df(spark, ["a b c", "b c"]))) == ["part"]
+
+
+def test_pair_numbers_give_their_words_back():
+    import numpy as np
+
+    from batchlens.operators.pair_counts import pair_words
+
+    larger = np.array([1, 2, 2, 46_000, 3_000_000_000, 3_000_000_000])
+    smaller = np.array([0, 0, 1, 45_999, 0, 2_999_999_999])
+    got = pair_words(larger * (larger - 1) // 2 + smaller)
+    assert got[0].tolist() == smaller.tolist() and got[1].tolist() == larger.tolist()
