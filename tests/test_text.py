@@ -249,3 +249,10 @@ def test_pair_numbers_give_their_words_back():
     smaller = np.array([0, 0, 1, 45_999, 0, 2_999_999_999])
     got = pair_words(larger * (larger - 1) // 2 + smaller)
     assert got[0].tolist() == smaller.tolist() and got[1].tolist() == larger.tolist()
+
+
+def test_merge_shuffles_stripes_once(spark):
+    stripes = spark.createDataFrame([("a", {"b": 1}), ("a", {"b": 2, "c": 1})], "word string, stripe map<string,bigint>")
+    merged = ops.merge_stripes(stripes)
+    assert exchanges(merged) == ["word"]
+    assert [(r["word"], dict(r["stripe"])) for r in merged.collect()] == [("a", {"b": 3, "c": 1})]
