@@ -17,21 +17,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.documents import document_key, free_name
-from batchlens.llm.lookup import BitField, marked, repeated_bits
+from batchlens.llm.lookup import block_texts, block_totals, corpus_totals, count_shards, text_blocks, with_totals
 from batchlens.llm.words import NON_SPACE, mix, shingles, slices, split_words
 from batchlens.operators.graph import connected_components
 from batchlens.sources.tables import TableFolder, materialize
 
 SHINGLE = 5
-# Shingles whose frequency is known to the order; all others count as rare. The order may be any,
-# so the bound does not touch the result.
-MAX_FREQUENT = 1 << 18
-# Bits that remember which shingles repeat; they, too, only touch the order.
-REPEAT_BITS = 1 << 28
+# Bits of a shingle's hash by which documents are counted. Shingles that agree in them have one count, which
+# only touches the order, and any order gives the same result.
+COUNTED = ~np.uint64((1 << 24) - 1)
 # Shingles compared in one task. A cluster with more is compared in parts, two at a time.
 TILE = 2_000_000
 
@@ -51,88 +50,56 @@ def prefix_length(n: int) -> int:
     return n - -(-3 * n // 4) + 1 if n else 0
 
 
-def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, sorted, and their place in order of frequency."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in slices(batch.column(0)):
-                value, n = np.unique(np.concatenate(text_sets(texts, size)), return_counts=True)
-                often = n > 1
-                yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(n[often])],
-                                                 names=["shingle", "n"])
-
-    top = (docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).toArrow())
-    value = top["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(value)
-    return value[order], (len(value) - order).astype(np.int64)
+def _described(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
+    """Members ``doc, n_shingles, digest, grp`` of all documents. The first copy in a block that shares a prefix
+    shingle with others also has its ``text``, and the first of its group those shingles, ``repeats``.
 
+    Every block learns how many documents have each of its shingles, so the order is that of the whole
+    corpus however large it is. Most documents have enough shingles of their own to fill their prefix,
+    and need no comparison at all.
+    """
+    blocks = text_blocks(docs, doc_id, text)
+    shards = count_shards(blocks)
 
-def shingle_order(docs: DataFrame, text: str, size: int) -> tuple[BitField, np.ndarray, np.ndarray]:
-    """What orders all shingles: a bit field of those that may repeat, and ``frequent_shingles``.
+    def distinct(sets: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        return np.unique(np.concatenate(sets) & COUNTED, return_inverse=True, return_counts=True)
 
-    Shingles known to be unique come first. A document with enough of them has no other shingle in its
-    prefix, and needs no comparison at all.
-    """
-    def find(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, texts in slices(batch.column(0)):
-            yield np.concatenate(text_sets(texts, size))
-
-    return repeated_bits(docs.select(text), find, REPEAT_BITS), *frequent_shingles(docs, text, size)
-
-
-def _prefixes(docs: DataFrame, doc_id: str, text: str, size: int, order) -> tuple[DataFrame, DataFrame]:
-    """Members ``doc, n_shingles, digest, grp`` of all documents, and ``grp, shingle`` of those shingles of
-    all prefixes that may repeat."""
-    spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(order)
-    keyed = docs.select(document_key(doc_id, text).alias("doc"), F.col(text).alias("text"))
-
-    def prefix(own: np.ndarray) -> np.ndarray:
-        field, value, often = sent.value
-        n = prefix_length(len(own))
-        repeats = marked(field, own)
-        if len(own) - np.count_nonzero(repeats) >= n:
-            return own[~repeats][:n]
-        rank = repeats.astype(np.int64)
-        if len(value):
-            at = np.minimum(np.searchsorted(value, own), len(value) - 1)
-            rank += np.where(value[at] == own, often[at], 0)
-        return own[np.argsort(rank, kind="stable")[:n]]
+    def ask(texts: pa.Array, _: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        value, _, count = distinct(text_sets(texts, size))
+        return value, count
 
     def name(values: np.ndarray, n: int) -> int:
         with np.errstate(over="ignore"):
             return int(mix(np.array([mix(values).sum() + np.uint64(n)]))[0].view(np.int64))
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in slices(batch.column(1)):
+            for row in range(batch.num_rows):
+                texts = block_texts(batch, row)
                 sets = text_sets(texts, size)
-                number = [len(s) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(texts)), pa.array(number, pa.int64()),
-                     pa.array([name(s, 0) if n else None for s, n in zip(sets, number, strict=True)], pa.int64()),
-                     pa.array([name(prefix(s), n) if n else None for s, n in zip(sets, number, strict=True)],
-                              pa.int64())],
-                    names=["doc", "n_shingles", "digest", "grp"])
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in slices(batch.column(0)):
-                groups = {}
-                for own in text_sets(texts, size):
-                    if len(own):
-                        first = prefix(own)
-                        groups.setdefault(name(first, len(own)), first[marked(sent.value[0], first)])
-                length = [len(x) for x in groups.values()]
-                value = np.concatenate([*groups.values(), np.zeros(0, np.uint64)])
+                value, number, _ = distinct(sets)
+                often = np.split(block_totals(batch, row, value, shards)[number], np.cumsum([len(s) for s in sets])[:-1])
+                digests, groups, repeats, first = [], [], [], []
+                copies, listed = set(), set()
+                for own, count in zip(sets, often, strict=True):
+                    order = np.argsort(count, kind="stable")[:prefix_length(len(own))]
+                    digests.append(name(own, 0) if len(own) else None)
+                    groups.append(name(own[order], len(own)) if len(own) else None)
+                    shared = own[order[count[order] > 1]]
+                    first.append(len(shared) > 0 and digests[-1] not in copies)
+                    repeats.append(shared.view(np.int64) if len(shared) and groups[-1] not in listed else None)
+                    copies.add(digests[-1])
+                    listed.add(groups[-1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(np.array(list(groups), np.int64), length)), pa.array(value.view(np.int64))],
-                    names=["grp", "shingle"])
+                    [batch.column("docs")[row].values, pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array(digests, pa.int64()), pa.array(groups, pa.int64()),
+                     pa.array(repeats, pa.list_(pa.int64())),
+                     pc.if_else(pa.array(first, pa.bool_()), texts, None).cast(pa.binary())],
+                    names=["doc", "n_shingles", "digest", "grp", "repeats", "text"])
 
-    doc_type = keyed.schema["doc"].dataType.simpleString()
-    return (keyed.mapInArrow(members, f"doc {doc_type}, n_shingles long, digest long, grp long"),
-            keyed.select("text").mapInArrow(entries, "grp long, shingle long"))
+    doc_type = blocks.schema["docs"].dataType.elementType.simpleString()
+    return with_totals(blocks, corpus_totals(blocks, shards, ask)).mapInArrow(
+        describe, f"doc {doc_type}, n_shingles long, digest long, grp long, repeats array<long>, text binary")
 
 
 def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -174,8 +141,9 @@ def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return [(x, y) for x, y in enumerate(lead[own].tolist()) if x != y]
 
 
-def _compare(docs: DataFrame, candidates: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """Pairs ``id, fr`` that connect linked digests of ``candidates`` (``doc, digest, n_shingles, cluster``)."""
+def _compare(texts: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+    """Pairs ``id, fr`` that connect linked digests of ``candidates`` (``doc, digest, n_shingles, cluster``), whose
+    texts are among ``texts`` (``doc, text``)."""
     weight = candidates.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("sets"))
     weight = materialize(weight.filter("sets > 1"), purpose="clusters")
     homes = 1 + (weight.agg(F.sum("weight")).first()[0] or 0) // TILE
@@ -189,7 +157,6 @@ def _compare(docs: DataFrame, candidates: DataFrame, doc_id: str, text: str, siz
                       F.when(F.col("parts") == 1, F.pmod("cluster", F.lit(homes))).otherwise(F.col("cluster"))
                       .alias("home"),
                       F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    texts = docs.select(document_key(doc_id, text).alias("doc"), F.col(text).alias("text"))
 
     def compare(table: pa.Table) -> pa.Table:
         cluster, digest = table["cluster"].to_numpy(), table["digest"].to_numpy()
@@ -215,21 +182,22 @@ def similar_classes(docs: DataFrame, size: int = SHINGLE, doc_id: str = "doc_id"
     than ``size`` words has one shingle, all its words; null and empty texts have none and are
     linked with nothing. Sets and groups are known by 64-bit hashes.
     """
-    members, entries = _prefixes(docs, doc_id, text, size, shingle_order(docs, text, size))
-    members, entries = materialize(members, purpose="members"), materialize(entries, purpose="prefixes")
+    members = materialize(_described(docs, doc_id, text, size), purpose="members")
+    entries = members.select("grp", F.explode("repeats").alias("shingle"))
+    compared = members.filter("text is not null")
     # The smallest group of a shingle stands for all its groups.
     lists = (entries.groupBy("shingle").agg(F.min("grp").alias("lead"), F.max("grp").alias("last"))
              .filter("lead < last").select("shingle", "lead"))
     stars = entries.join(lists, "shingle").filter("grp != lead").select(F.col("grp").alias("id"), F.col("lead").alias("fr"))
     clusters = connected_components(materialize(stars.distinct(), purpose="stars"))
-    sets = (members.filter("n_shingles > 0").groupBy("digest", "grp")
+    sets = (compared.groupBy("digest", "grp")
             .agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"))
             .join(clusters, F.col("grp") == F.col("user_id"), "left")
             .withColumn("cluster", F.coalesce("component", "grp"))
             .select("doc", "digest", "n_shingles", "cluster"))
-    links = materialize(_compare(docs, materialize(sets, purpose="sets"), doc_id, text, size), purpose="links")
+    links = materialize(_compare(compared.select("doc", "text"), materialize(sets, purpose="sets"), size), purpose="links")
     classes = connected_components(links).select(F.col("user_id").alias("digest"), F.col("component").alias("root"))
-    named = members.join(classes, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    named = members.select("doc", "n_shingles", "digest").join(classes, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     least = named.filter("root is not null").groupBy("root").agg(
         F.min("doc.id").alias("least"),
         F.min(F.struct(F.col("doc.id").isNull().alias("unnamed"), "doc")).alias("first"))

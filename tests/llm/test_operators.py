@@ -73,6 +73,14 @@ def test_similar_classes(docs):
     assert got == expected
 
 
+def test_common_passages_do_not_make_documents_candidates(spark):
+    common = prose(50, 60)
+    rows = [(n, f"{prose(100 + n, 40)} {common}") for n in range(30)]
+    copy = (30, rows[0][1] + " end")
+    told = similar._described(spark.createDataFrame([*rows, copy], "doc_id int, text string"), "doc_id", "text", 5)
+    assert sorted(r.doc.id for r in told.collect() if r.text is not None) == [0, 30]
+
+
 def test_one_of_each_class_stays(docs):
     kept = [r.doc_id for r in similar.keep_one_of_each(docs).collect()]
     assert {1, 5, 6, 7, 9, 10, 11, 12, None} <= set(kept) and not {2, 3, 4, 8} & set(kept)
