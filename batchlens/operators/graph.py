@@ -215,28 +215,37 @@ def hops_to(edges: DataFrame, target) -> DataFrame:
 HUB_FOLLOWERS = 10_000
 
 
+# Paths over a followed account that a task finds or adds up.
+TASK_PATHS = 1 << 19
+
+
 def follow_suggestions(edges: DataFrame, k: int = 10, hub: int = HUB_FOLLOWERS) -> DataFrame:
     """Up to ``k`` accounts for each user that most of the accounts they follow also follow:
     ``user_id, rank, account, via``. Repeated edges count once.
 
     An account with many followers passes what it follows on to all of them. Its followers are dealt over
-    parts of ``hub`` users, and each part gets a copy of what it follows.
+    parts of ``hub`` users, and each part gets a copy of what it follows. There are many more paths than
+    edges, so the number of tasks follows the paths.
     """
     follows = materialize(valid_edges(edges).select(F.col("fr").alias("user_id"), F.col("id").alias("account")).distinct(),
                           purpose="follows")
     hubs = (follows.groupBy("account").agg(F.ceil(F.count(F.lit(1)) / hub).alias("parts")).filter("parts > 1")
             .withColumnRenamed("account", "x"))
     hubs = broadcast_if_small(hubs)
+    through = (follows.groupBy(F.col("account").alias("x")).agg(F.count(F.lit(1)).alias("n_in"))
+               .join(follows.groupBy(F.col("user_id").alias("x")).agg(F.count(F.lit(1)).alias("n_out")), "x"))
+    tasks = 1 + (through.agg(F.sum(F.col("n_in") * F.col("n_out"))).first()[0] or 0) // TASK_PATHS
     parts = F.coalesce("parts", F.lit(1))
     followers = (follows.withColumnRenamed("account", "x").join(hubs, "x", "left")
                  .select("x", "user_id", F.pmod(F.xxhash64("user_id"), parts).alias("part")))
     followed = (follows.withColumnRenamed("user_id", "x").join(hubs, "x", "left")
                 .select("x", "account", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")))
-    paths = followers.join(followed, ["x", "part"]).filter("user_id != account")
+    paths = (followers.repartition(tasks, "x", "part").join(followed.repartition(tasks, "x", "part"), ["x", "part"])
+             .filter("user_id != account"))
     # Accounts that a user follows already are marked in the same aggregation that counts the others.
     counted = (paths.select("user_id", "account", F.lit(1).alias("via"), F.lit(0).alias("known"))
                .unionByName(follows.select("user_id", "account", F.lit(0).alias("via"), F.lit(1).alias("known")))
-               .groupBy("user_id", "account").agg(F.sum("via").alias("via"), F.max("known").alias("known"))
+               .repartition(tasks, "user_id", "account").groupBy("user_id", "account").agg(F.sum("via").alias("via"), F.max("known").alias("known"))
                .filter("known = 0"))
     return (top_k_per_group(counted, ["user_id"], "via", ["account"], k, rank_col="rank")
             .select("user_id", "rank", "account", "via"))

@@ -191,3 +191,11 @@ def test_suggestions_through_a_hub_equal_those_without_parts(spark):
         best = sorted(via.items(), key=lambda e: (-e[1], e[0]))[:10]
         want += [(u, n, w, c) for n, (w, c) in enumerate(best, 1)]
     assert rows(follow_suggestions(table, hub=16)) == sorted(want) == rows(follow_suggestions(table))
+
+
+def test_suggestions_take_more_tasks_for_more_paths(spark, monkeypatch):
+    monkeypatch.setattr(ops, "TASK_PATHS", 2)
+    edges = spark.createDataFrame([(2, 1), (3, 1), (4, 2), (4, 3), (5, 2), (5, 4)], "id long, fr long")
+    found = ops.follow_suggestions(edges)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found) == [(1, 1, 4, 2), (1, 2, 5, 1), (3, 1, 5, 1)]
