@@ -25,6 +25,7 @@ from batchlens.llm.documents import document_key, free_name
 from batchlens.llm.lookup import block_texts, block_totals, corpus_totals, count_shards, text_blocks, with_totals
 from batchlens.llm.words import NON_SPACE, mix, shingles, slices, split_words
 from batchlens.operators.graph import connected_components
+from batchlens.operators.relational import broadcast_if_small
 from batchlens.sources.tables import TableFolder, materialize
 
 SHINGLE = 5
@@ -215,6 +216,8 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         similar_classes(docs, doc_id=doc_id, text=text).filter("n_shingles > 0").groupBy(F.col("doc").alias(doc))
         .agg(F.min(F.col("doc") == F.col("first_doc")).alias("stays"), F.count("*").alias("n"))
         .filter("NOT stays OR n > 1"), purpose="others")
+    # Broadcast, where they are few, they leave the documents where they are.
+    others = broadcast_if_small(others)
     keyed = docs.withColumn(doc, document_key(doc_id, text))
     again = keyed.join(others.filter("stays").select(doc), doc, "left_semi").dropDuplicates([doc])
     return keyed.join(others.select(doc), doc, "left_anti").unionByName(again).drop(doc)
