@@ -28,6 +28,8 @@ ORDER = 3
 # Words' worth of belief in the shorter context, and the count added to every single word.
 PRIOR = 20.0
 ADDED = 0.1
+# Distance of the values of n-grams of two and more words.
+GRAM_STEP = 1 << 8
 END = mix(np.array([1], np.uint64))[0]
 
 
@@ -97,7 +99,9 @@ def score_texts(docs: DataFrame, learn: Callable[[Column], Column], order: int =
         used = np.repeat(docs.field("learn").to_numpy(zero_copy_only=False), np.diff(first))
         place = np.arange(len(used)) - np.repeat(first[:-1], np.diff(first))
         # The number of words is the value's class, so the totals tell words from longer n-grams.
-        value = np.concatenate([gram & ~np.uint64(CLASSES - 1) | np.uint64(n) for n, gram in enumerate(grams)])
+        # Longer n-grams are many, and are told apart by 56 bits to send less.
+        value = np.concatenate([gram & ~np.uint64(GRAM_STEP - 1 if n else CLASSES - 1) | np.uint64(n)
+                                for n, gram in enumerate(grams)])
         count = np.concatenate([used & (place >= n) for n in range(order)])
         value, number = np.unique(value, return_inverse=True)
         return value, np.bincount(number, count, len(value)), number.reshape(order, -1), first
