@@ -256,3 +256,19 @@ def test_merge_shuffles_stripes_once(spark):
     merged = ops.merge_stripes(stripes)
     assert exchanges(merged) == ["word"]
     assert [(r["word"], dict(r["stripe"])) for r in merged.collect()] == [("a", {"b": 3, "c": 1})]
+
+
+def test_neighbours_are_gathered_by_the_shuffle_of_packed_counts(spark):
+    lines = lines_df(spark, ["a b c", "b c", "c d"])
+    assert exchanges(ops.cooccurrence_stripes(lines)) == ["part"]
+    assert [x for x in exchanges(ops.top_neighbors(lines, 2)) if x != "word"] == ["part"]
+
+
+def test_pair_layout_keeps_words_together_and_in_order(spark, data_root, scratch):
+    pairs = jobs.partition_sorted_pairs(spark, f"{data_root}/sf0.001", f"{scratch}/layout")
+    files = [[tuple(line.split("\t")[:2]) for line in path.read_text().splitlines()]
+             for path in Path(scratch, "layout", "report").glob("part-*")]
+    assert len(files) <= 4 and all(f == sorted(f) for f in files)
+    assert sum(map(len, files)) == pairs.count()
+    words = [{word for word, _ in f} for f in files]
+    assert sum(map(len, words)) == len(set().union(*words))
