@@ -272,3 +272,19 @@ def test_pair_layout_keeps_words_together_and_in_order(spark, data_root, scratch
     assert sum(map(len, files)) == pairs.count()
     words = [{word for word, _ in f} for f in files]
     assert sum(map(len, words)) == len(set().union(*words))
+
+
+def test_a_task_sends_each_pair_of_its_lines_once():
+    import numpy as np
+    import pyarrow as pa
+
+    from batchlens.operators import pair_counts
+
+    # 2,000 lines of the same 80 words hold 6,320,000 pairs, more than are added up at once.
+    lines = pa.table({"copies": np.ones(2000, np.int64), "chunk": np.zeros(2000, np.int32),
+                      "words": pa.array([np.arange(80)] * 2000)})
+    for mirrored, pairs in ((False, 3160), (True, 6320)):
+        sent = list(pair_counts._line_pairs(lines, 256, pair_counts._Deal(80, 3), mirrored))
+        number, n = (np.concatenate(x) for x in zip(*sent, strict=True))
+        assert len(sent) > 1 and len(number) <= pairs + len(sent) * 80
+        assert len(np.unique(number)) == pairs and n.sum() == 2000 * pairs
