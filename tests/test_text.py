@@ -274,6 +274,17 @@ def test_pair_layout_keeps_words_together_and_in_order(spark, data_root, scratch
     assert sum(map(len, words)) == len(set().union(*words))
 
 
+def test_pair_jobs_store_their_rows_once(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    corpus = spark.read.parquet(f"{folder}/corpus_lines.parquet")
+    for job, expected in ((jobs.cooccurrence_pairs, ops.cooccurrence_pairs(corpus)),
+                          (jobs.relative_frequencies, ops.relative_frequencies(corpus))):
+        out = f"{scratch}/{job.__name__}"
+        got = job(spark, folder, out)
+        assert [path.name for path in Path(out).iterdir()] == ["report"]
+        assert got.dtypes == expected.dtypes and rows(got) == rows(expected)
+
+
 def test_a_task_sends_each_pair_of_its_lines_once():
     import numpy as np
     import pyarrow as pa
