@@ -277,7 +277,8 @@ def test_pair_layout_keeps_words_together_and_in_order(spark, data_root, scratch
 def test_pair_jobs_store_their_rows_once(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     corpus = spark.read.parquet(f"{folder}/corpus_lines.parquet")
-    for job, expected in ((jobs.cooccurrence_pairs, ops.cooccurrence_pairs(corpus)),
+    stripes = ops.stripe_lines(ops.cooccurrence_stripes(corpus))
+    for job, expected in ((jobs.cooccurrence_pairs, ops.cooccurrence_pairs(corpus)), (jobs.write_stripes_tsv, stripes),
                           (jobs.relative_frequencies, ops.relative_frequencies(corpus))):
         out = f"{scratch}/{job.__name__}"
         got = job(spark, folder, out)
