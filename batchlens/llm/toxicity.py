@@ -12,8 +12,9 @@ in a dense table, so that one matrix product serves many texts; the others have
 
 from __future__ import annotations
 
+import gzip
+import io
 import pickle
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -224,11 +225,16 @@ class Examples:
 
 
 def pack(value: object) -> bytes:
-    return zlib.compress(pickle.dumps(value, protocol=5), 1)
+    """The value, compressed. It is never held whole in a form between the two; nor is it by ``unpack``."""
+    out = io.BytesIO()
+    with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=1) as file:
+        pickle.dump(value, file, protocol=5)
+    return out.getvalue()
 
 
 def unpack(data: bytes | bytearray) -> object:
-    return pickle.loads(zlib.decompress(data))
+    with gzip.GzipFile(fileobj=io.BytesIO(data)) as file:
+        return pickle.load(file)
 
 
 class Packed:

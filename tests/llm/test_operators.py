@@ -327,3 +327,20 @@ def test_benchmark_search_stores_no_index(spark):
     found = decontaminate.find_benchmark(docs, items)
     assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
     assert [m["item_id"] for m in found.first()["matches"]] == [7]
+
+
+def test_packing_the_examples_takes_no_second_copy_of_them():
+    import tracemalloc
+
+    value = [np.arange(1_000_000) % 1000 for _ in range(8)]
+    size = sum(x.nbytes for x in value)
+    tracemalloc.start()
+    try:
+        data = toxicity.pack(value)
+        assert tracemalloc.get_traced_memory()[1] < size / 2
+        tracemalloc.reset_peak()
+        found = toxicity.unpack(data)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * size
+    finally:
+        tracemalloc.stop()
+    assert all(map(np.array_equal, found, value))
