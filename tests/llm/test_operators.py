@@ -7,11 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from batchlens.llm import (decontaminate, language_model, license_scan, long_repeats, neighbours, pieces, repeats,
-                           similar, toxicity, url_filter)
+                           similar, toxicity, url_filter, words)
 
 WORDS = [a + b for a in ("ba", "ko", "ri", "tu", "né") for b in ("la", "mo", "x", "zé", "n", "st")]
 
@@ -344,3 +345,19 @@ def test_packing_the_examples_takes_no_second_copy_of_them():
     finally:
         tracemalloc.stop()
     assert all(map(np.array_equal, found, value))
+
+
+def test_hashing_words_takes_little_more_than_their_text():
+    import tracemalloc
+
+    texts = pa.array([f"word{i} and another, " * 9000 for i in range(20)])
+    found = words.split_words(texts, words.NON_SPACE)
+    tracemalloc.start()
+    try:
+        value = found.hashes()
+        assert tracemalloc.get_traced_memory()[1] < 8 * len(found.data)
+    finally:
+        tracemalloc.stop()
+    alone = [words.split_words(texts.slice(i, 1), words.NON_SPACE).hashes()[:3] for i in range(20)]
+    assert np.array_equal(value.reshape(20, -1)[:, :3], alone)
+    assert len(np.unique(value)) == 22
