@@ -300,3 +300,13 @@ def test_a_task_sends_each_pair_of_its_lines_once():
         number, n = (np.concatenate(x) for x in zip(*sent, strict=True))
         assert len(sent) > 1 and len(number) <= pairs + len(sent) * 80
         assert len(np.unique(number)) == pairs and n.sum() == 2000 * pairs
+
+
+def test_few_pairs_take_no_more_tasks_than_cores(spark):
+    from batchlens.operators.pair_counts import count_pairs
+
+    lines = spark.createDataFrame([(1, [0, 1, 2])], "copies long, words array<long>")
+    pairs = count_pairs(lines, 3, 256, 5000)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert f"RoundRobinPartitioning({spark.sparkContext.defaultParallelism})" in plan
+    assert rows(pairs) == [(0, 1, 1), (0, 2, 1), (1, 2, 1)]
